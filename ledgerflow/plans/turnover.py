@@ -76,8 +76,8 @@ def daily_leg_sums(postings: DataFrame, first_day, last_day) -> DataFrame:
 
 def rates_in_period(rates: DataFrame, first_day, last_day) -> DataFrame:
     """Distinct rate rows whose interval touches the period, broadcast when small."""
-    r = distinct_rows(rates.select("id", "data_actual_date", "data_actual_end_date",
-                                   "currency_rk", "reduced_cource"))
+    r = distinct_rows(rates).select("id", "data_actual_date", "data_actual_end_date",
+                                    "currency_rk", "reduced_cource")
     r = r.where((F.col("data_actual_date") <= as_date(last_day))
                 & (F.col("data_actual_end_date") >= as_date(first_day)))
     return broadcast_if_small(r)
@@ -96,10 +96,7 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     NULL instead.
     """
     daily = daily_leg_sums(postings, first_day, last_day).alias("d")
-    versions = distinct_rows(accounts.select(
-        "data_actual_date", "data_actual_end_date", "account_rk", "account_number",
-        "char_type", "currency_rk", "currency_code"))
-    versions = versions.where((F.col("data_actual_date") <= as_date(last_day))
+    versions = distinct_rows(accounts).where((F.col("data_actual_date") <= as_date(last_day))
                               & (F.col("data_actual_end_date") >= as_date(first_day)))
     v = versions.select("account_rk", "currency_rk", "data_actual_date",
                         "data_actual_end_date").alias("v")
@@ -169,8 +166,8 @@ def run_account_turnover_literal(spark: SparkSession, source_dir: str,
 def rate_by_currency_day(rates: DataFrame, keys: DataFrame) -> DataFrame:
     """Per distinct (currency_rk, on_date) of ``keys``: the non-NULL rate valid
     that day with the highest id, or no row."""
-    r = distinct_rows(rates.select("id", "data_actual_date", "data_actual_end_date",
-                                   "currency_rk", "reduced_cource"))
+    r = distinct_rows(rates).select("id", "data_actual_date", "data_actual_end_date",
+                                    "currency_rk", "reduced_cource")
     r = broadcast_if_small(r.where(F.col("reduced_cource").isNotNull())).alias("r")
     k = keys.select("currency_rk", "on_date").dropDuplicates().alias("k")
     matched = k.join(r, (F.col("k.currency_rk") == F.col("r.currency_rk"))
@@ -329,12 +326,14 @@ def run_monthly_turnover_pivot(spark: SparkSession, source_dir: str) -> DataFram
     return monthly_turnover_pivot(turnover, months)
 
 
-# Reference SQL (DuckDB) of the turnover mart over the raw tables: legs are
-# joined one by one, exactly as the mart is defined.
-ACCOUNT_TURNOVER_SQL = """
+def turnover_sql(first_day: str, last_day: str, literal: bool = False) -> str:
+    """Reference SQL (DuckDB) of the turnover mart over the raw tables: legs
+    are joined one by one, exactly as the mart is defined."""
+    rub = "amt * NULLIF(rate, 1)" if literal else "amt * COALESCE(rate, 1)"
+    return f"""
 WITH p AS (
   SELECT DISTINCT * FROM ft_posting_f
-  WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'),
+  WHERE oper_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'),
 legs AS (
   SELECT oper_date AS d, credit_account_rk AS account_rk, 'C' AS side, credit_amount AS amount FROM p
   UNION ALL
@@ -352,13 +351,16 @@ j AS (
         AND r.data_actual_date <= l.d AND l.d <= r.data_actual_end_date)
 SELECT d AS on_date, account_rk,
   CAST(SUM(CASE WHEN side = 'C' THEN amt END) AS DECIMAL(23,8)) AS credit_amount,
-  CAST(SUM(CASE WHEN side = 'C' THEN amt * COALESCE(rate, 1) END) AS DECIMAL(23,8)) AS credit_amount_rub,
+  CAST(SUM(CASE WHEN side = 'C' THEN {rub} END) AS DECIMAL(23,8)) AS credit_amount_rub,
   CAST(SUM(CASE WHEN side = 'D' THEN amt END) AS DECIMAL(23,8)) AS debet_amount,
-  CAST(SUM(CASE WHEN side = 'D' THEN amt * COALESCE(rate, 1) END) AS DECIMAL(23,8)) AS debet_amount_rub
+  CAST(SUM(CASE WHEN side = 'D' THEN {rub} END) AS DECIMAL(23,8)) AS debet_amount_rub
 FROM j GROUP BY d, account_rk
 """
 
+
+# Reference SQL of the quarter's turnover mart.
+ACCOUNT_TURNOVER_SQL = turnover_sql(PERIOD_START, PERIOD_END)
+
 # Reference SQL of the as-written variant: a unit, NULL or missing rate
 # blanks the rouble amount.
-ACCOUNT_TURNOVER_LITERAL_SQL = ACCOUNT_TURNOVER_SQL.replace(
-    "amt * COALESCE(rate, 1)", "amt * NULLIF(rate, 1)")
+ACCOUNT_TURNOVER_LITERAL_SQL = turnover_sql(PERIOD_START, PERIOD_END, literal=True)
