@@ -364,3 +364,87 @@ ACCOUNT_TURNOVER_SQL = turnover_sql(PERIOD_START, PERIOD_END)
 # Reference SQL of the as-written variant: a unit, NULL or missing rate
 # blanks the rouble amount.
 ACCOUNT_TURNOVER_LITERAL_SQL = turnover_sql(PERIOD_START, PERIOD_END, literal=True)
+
+
+# Shared SQL pieces: an account's version on a day is the valid row with the
+# latest start; several distinct rows at that start are a conflict (n > 1).
+_LATEST_VERSION = """
+av AS (SELECT DISTINCT * FROM md_account_d),
+valid AS (
+  SELECT k.d, av.* FROM keys k JOIN av ON av.account_rk = k.account_rk
+   AND av.data_actual_date <= k.d AND k.d <= av.data_actual_end_date),
+latest AS (
+  SELECT d, account_rk, count(*) AS n, min(currency_rk) AS currency_rk,
+         min(currency_code) AS currency_code, min(account_number) AS account_number
+  FROM valid WHERE (d, account_rk, data_actual_date) IN
+    (SELECT d, account_rk, max(data_actual_date) FROM valid GROUP BY d, account_rk)
+  GROUP BY d, account_rk),
+r AS (SELECT DISTINCT * FROM md_exchange_rate_d WHERE reduced_cource IS NOT NULL)"""
+
+_POSTING_LEGS = """
+p AS (SELECT DISTINCT * FROM ft_posting_f),
+legs AS (
+  SELECT id, 'credit' AS leg, oper_date AS d, credit_account_rk AS account_rk, credit_amount AS amount FROM p
+  UNION ALL
+  SELECT id, 'debit', oper_date, debet_account_rk, debet_amount FROM p),
+keys AS (SELECT DISTINCT d, account_rk FROM legs)"""
+
+POSTINGS_IN_RUB_SQL = f"""
+WITH {_POSTING_LEGS}, {_LATEST_VERSION},
+f AS (
+  SELECT d, account_rk,
+    CASE WHEN n > 1 THEN NULL
+         WHEN coalesce(currency_code IN ('643', '810'), false) THEN CAST(1 AS DECIMAL(18,8))
+         ELSE (SELECT CAST(arg_max(reduced_cource, id) AS DECIMAL(18,8)) FROM r
+               WHERE r.currency_rk = latest.currency_rk
+                 AND r.data_actual_date <= latest.d AND latest.d <= r.data_actual_end_date) END AS factor
+  FROM latest)
+SELECT p.id, p.oper_date, p.credit_account_rk, p.debet_account_rk,
+  CAST(CAST(p.credit_amount AS DECIMAL(20,4)) * fc.factor AS DECIMAL(23,8)) AS credit_amount_rub,
+  CAST(CAST(p.debet_amount AS DECIMAL(20,4)) * fd.factor AS DECIMAL(23,8)) AS debet_amount_rub
+FROM p
+LEFT JOIN f fc ON fc.d = p.oper_date AND fc.account_rk = p.credit_account_rk
+LEFT JOIN f fd ON fd.d = p.oper_date AND fd.account_rk = p.debet_account_rk
+"""
+
+UNMATCHED_POSTING_LEGS_SQL = f"""
+WITH {_POSTING_LEGS}
+SELECT id, leg, d AS oper_date, account_rk, amount,
+  EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = legs.account_rk) AS known
+FROM legs
+WHERE NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = legs.account_rk
+                  AND a.data_actual_date <= legs.d AND legs.d <= a.data_actual_end_date)
+"""
+
+MISSING_RATE_LEGS_SQL = f"""
+WITH {_POSTING_LEGS}, {_LATEST_VERSION}
+SELECT legs.d AS oper_date, l.currency_rk, count(*) AS legs,
+  CAST(sum(CAST(legs.amount AS DECIMAL(20,4))) AS DECIMAL(23,8)) AS amount_total
+FROM legs JOIN latest l ON l.d = legs.d AND l.account_rk = legs.account_rk
+WHERE l.n = 1 AND NOT coalesce(l.currency_code IN ('643', '810'), false)
+  AND NOT EXISTS (SELECT 1 FROM r WHERE r.currency_rk = l.currency_rk
+                  AND r.data_actual_date <= legs.d AND legs.d <= r.data_actual_end_date)
+GROUP BY legs.d, l.currency_rk
+"""
+
+LEDGER_TURNOVER_ROLLUP_SQL = f"""
+WITH tv AS ({turnover_sql("2018-01-01", "2018-01-31")}),
+keys AS (SELECT DISTINCT on_date AS d, account_rk FROM tv), {_LATEST_VERSION},
+x AS (
+  SELECT tv.account_rk, tv.credit_amount_rub, tv.debet_amount_rub,
+         substr(l.account_number, 1, 3) AS ledger1, substr(l.account_number, 1, 5) AS ledger
+  FROM tv JOIN latest l ON l.d = tv.on_date AND l.account_rk = tv.account_rk WHERE l.n = 1)
+SELECT CASE grouping(ledger1, ledger) WHEN 0 THEN 'ledger' WHEN 1 THEN 'ledger1' ELSE 'total' END AS level,
+  ledger1, ledger, CAST(sum(credit_amount_rub) AS DECIMAL(23,8)) AS credit_rub,
+  CAST(sum(debet_amount_rub) AS DECIMAL(23,8)) AS debet_rub, count(DISTINCT account_rk) AS accounts
+FROM x GROUP BY ROLLUP (ledger1, ledger)
+"""
+
+MONTHLY_TURNOVER_PIVOT_SQL = f"""
+WITH tv AS ({turnover_sql("2018-01-01", "2018-03-31")})
+SELECT account_rk,
+  CAST(sum(credit_amount_rub) FILTER (WHERE month(on_date) = 1) AS DECIMAL(23,8)) AS credit_rub_jan,
+  CAST(sum(credit_amount_rub) FILTER (WHERE month(on_date) = 2) AS DECIMAL(23,8)) AS credit_rub_feb,
+  CAST(sum(credit_amount_rub) FILTER (WHERE month(on_date) = 3) AS DECIMAL(23,8)) AS credit_rub_mar
+FROM tv GROUP BY account_rk
+"""
