@@ -52,7 +52,7 @@ def valid_on(day: ColumnOrDate, start: str | Column, end: str | Column) -> Colum
 def parse_date(text: Column | str, pattern: str = "dd.MM.yyyy") -> Column:
     """Text to date by pattern; text that does not parse becomes NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(c, F.lit(pattern))
+    return F.try_to_date(c, pattern)
 
 
 def format_iso_date(day: Column | str) -> Column:

@@ -33,7 +33,7 @@ def now() -> dt.datetime:
     return dt.datetime.now()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -45,7 +45,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def next_record_id(spark: SparkSession, path: str, id_col: str = "record_id") -> int:
     """One more than the largest record number stored at ``path`` (1 if none)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return 1
     top = spark.read.parquet(path).agg(F.max(id_col)).first()[0]
     return int(top or 0) + 1

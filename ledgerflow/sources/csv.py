@@ -52,7 +52,7 @@ def cast_to_schema(df: DataFrame, schema: T.StructType,
         if isinstance(field.dataType, T.StringType):
             cols.append(c.alias(field.name))
         elif isinstance(field.dataType, T.DateType):
-            cols.append(F.try_to_date(c, F.lit(date_pattern)).alias(field.name))
+            cols.append(F.try_to_date(c, date_pattern).alias(field.name))
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
