@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sources.csv import allow_charset
+
 
 def plain_text(df: DataFrame) -> DataFrame:
     """Every column as text: dates ISO, decimals in plain notation.
@@ -32,15 +34,18 @@ def plain_text(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, folder: str, sep: str = ";", header: bool = True,
               single_file: bool = False, mode: str = "overwrite",
               encoding: str = "UTF-8") -> None:
-    """Write ``df`` as CSV files in ``folder``; NULL is an empty field.
+    """Write ``df`` as CSV files in ``folder``; NULL and empty text are empty fields.
 
-    Values are written as plain text (see ``plain_text``).
+    Values are written as plain text (see ``plain_text``); leading and
+    trailing blanks of values are kept.
     """
+    allow_charset(df.sparkSession, encoding)
     out = plain_text(df)
     if single_file:
         out = out.coalesce(1)
     (out.write.mode(mode).option("sep", sep).option("header", header)
      .option("encoding", encoding).option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
 
 

@@ -22,7 +22,7 @@ from ledgerflow.functions.text import file_stem
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
 
 
-def _allow_charset(spark: SparkSession, encoding: str) -> None:
+def allow_charset(spark: SparkSession, encoding: str) -> None:
     if encoding.lower().replace("-", "") not in ("utf8", "usascii", "iso88591", "utf16"):
         spark.conf.set(LEGACY_CHARSETS, "true")
 
@@ -33,7 +33,7 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ";",
 
     Empty fields become NULL.  No type is inferred.
     """
-    _allow_charset(spark, encoding)
+    allow_charset(spark, encoding)
     return (spark.read.option("header", True).option("sep", sep)
             .option("encoding", encoding).option("inferSchema", False)
             .option("multiLine", False).csv(path))
@@ -62,7 +62,7 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
                         sep: str = ";", encoding: str = "UTF-8",
                         date_pattern: str = "yyyy-MM-dd") -> DataFrame:
     """Skip the header row, name columns by position, cast to ``schema``."""
-    _allow_charset(spark, encoding)
+    allow_charset(spark, encoding)
     raw = (spark.read.schema(text_schema(schema)).option("header", True)
            .option("enforceSchema", True).option("sep", sep)
            .option("encoding", encoding).csv(path))
