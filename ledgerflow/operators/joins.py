@@ -23,6 +23,12 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def broadcast_if_small(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side proven to hold at most ``bound`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, bound) else df
+def broadcast_if_small(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS,
+                       size_of: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast only for a side proven to hold at most ``bound`` rows.
+
+    ``size_of`` may name a cheaper frame with at least as many rows (for
+    example the rows before de-duplication), so the check needs no shuffle.
+    """
+    probe = df if size_of is None else size_of
+    return F.broadcast(df) if row_count_at_most(probe, bound) else df

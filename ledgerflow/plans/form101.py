@@ -82,10 +82,13 @@ def form101_rows(ledger: DataFrame, accounts: DataFrame, currencies: DataFrame,
 
     led = _dated(distinct_rows(ledger), dates, "start_date", "end_date")
     led = broadcast_if_small(led.select(
-        "report_date", "chapter", F.col("ledger_account").cast("string").alias("ledger_account")))
+        "report_date", "chapter", F.col("ledger_account").cast("string").alias("ledger_account")),
+        size_of=ledger.withColumn("_d", F.explode(F.array(*[F.lit(d) for d in dates]))))
 
     cur = _dated(distinct_rows(currencies), dates, "data_actual_date", "data_actual_end_date")
-    cur = broadcast_if_small(cur.select("report_date", "currency_rk", "currency_code"))
+    cur = broadcast_if_small(cur.select("report_date", "currency_rk", "currency_code"),
+                             size_of=currencies.withColumn(
+                                 "_d", F.explode(F.array(*[F.lit(d) for d in dates]))))
 
     opening_dates = sorted({d.replace(day=1) - dt.timedelta(days=1) for d in dates})
     bal = distinct_rows(balances)
@@ -95,7 +98,9 @@ def form101_rows(ledger: DataFrame, accounts: DataFrame, currencies: DataFrame,
 
     rt = _dated(distinct_rows(rates), dates, "data_actual_date", "data_actual_end_date")
     rt = broadcast_if_small(rt.select("report_date", "currency_rk",
-                                      F.col("reduced_cource").cast(RATE).alias("r")))
+                                      F.col("reduced_cource").cast(RATE).alias("r")),
+                            size_of=rates.withColumn(
+                                "_d", F.explode(F.array(*[F.lit(d) for d in dates]))))
 
     month_starts = sorted({d.replace(day=1) for d in dates})
     tv = turnover.where(F.trunc("on_date", "MM").isin(month_starts)).select(

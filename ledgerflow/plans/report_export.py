@@ -71,7 +71,7 @@ def export_report_csv(report: DataFrame, folder: str) -> None:
     text = plain_text(numbered).withColumnRenamed(INDEX_COLUMN, "")
     (text.orderBy(F.col("``").cast("long")).coalesce(1).write.mode("overwrite")
      .option("header", True).option("sep", ",").option("encoding", "UTF-8")
-     .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+     .option("nullValue", "").option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(folder))
 
 

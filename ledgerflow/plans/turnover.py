@@ -76,11 +76,11 @@ def daily_leg_sums(postings: DataFrame, first_day, last_day) -> DataFrame:
 
 def rates_in_period(rates: DataFrame, first_day, last_day) -> DataFrame:
     """Distinct rate rows whose interval touches the period, broadcast when small."""
-    r = distinct_rows(rates).select("id", "data_actual_date", "data_actual_end_date",
-                                    "currency_rk", "reduced_cource")
-    r = r.where((F.col("data_actual_date") <= as_date(last_day))
-                & (F.col("data_actual_end_date") >= as_date(first_day)))
-    return broadcast_if_small(r)
+    touching = rates.where((F.col("data_actual_date") <= as_date(last_day))
+                           & (F.col("data_actual_end_date") >= as_date(first_day)))
+    r = distinct_rows(touching).select("id", "data_actual_date", "data_actual_end_date",
+                                       "currency_rk", "reduced_cource")
+    return broadcast_if_small(r, size_of=touching)
 
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
@@ -166,9 +166,10 @@ def run_account_turnover_literal(spark: SparkSession, source_dir: str,
 def rate_by_currency_day(rates: DataFrame, keys: DataFrame) -> DataFrame:
     """Per distinct (currency_rk, on_date) of ``keys``: the non-NULL rate valid
     that day with the highest id, or no row."""
-    r = distinct_rows(rates).select("id", "data_actual_date", "data_actual_end_date",
+    rated = rates.where(F.col("reduced_cource").isNotNull())
+    r = distinct_rows(rated).select("id", "data_actual_date", "data_actual_end_date",
                                     "currency_rk", "reduced_cource")
-    r = broadcast_if_small(r.where(F.col("reduced_cource").isNotNull())).alias("r")
+    r = broadcast_if_small(r, size_of=rated).alias("r")
     k = keys.select("currency_rk", "on_date").dropDuplicates().alias("k")
     matched = k.join(r, (F.col("k.currency_rk") == F.col("r.currency_rk"))
                      & valid_on(F.col("k.on_date"), "r.data_actual_date",

@@ -9,6 +9,7 @@ run), so they are built on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,17 @@ def session_user(spark: SparkSession) -> str:
     return spark.sparkContext.sparkUser()
 
 
+def clock_record_id() -> int:
+    """A record number from the clock (microseconds since the epoch): unique
+    and increasing for the single-row appends of one writer, with no read
+    of the log."""
+    return time.time_ns() // 1000
+
+
 def log_message(spark: SparkSession, path: str, source: str, message: str,
                 message_type: int = NOTICE) -> None:
     """Append one message, keeping the caller's level."""
-    schema = T.StructType([f for f in MESSAGE_LOG_SCHEMA if f.name != "record_id"])
     df = spark.createDataFrame(
-        [(now(), source, message_type, message, session_user(spark),
-          spark.sparkContext.applicationId)], schema)
-    append_numbered(df, path)
+        [(clock_record_id(), now(), source, message_type, message, session_user(spark),
+          spark.sparkContext.applicationId)], MESSAGE_LOG_SCHEMA)
+    df.write.mode("append").parquet(path)
