@@ -15,6 +15,9 @@ version in place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +27,10 @@ from ledgerflow.operators.merge import upsert_table
 from ledgerflow.plans.turnover import LOCAL_CODES
 from ledgerflow.schemas import ACCOUNTS, EXTRACTS, RATES, TableSpec
 from ledgerflow.session import source_warehouse
-from ledgerflow.sinks.logs import append_numbered, now, path_exists
+from ledgerflow.sinks.logs import append_rows, clock_record_id, now, path_exists
 
 LOAD_LOG_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
     T.StructField("insert_start_time", T.TimestampNTZType()),
     T.StructField("insert_end_time", T.TimestampNTZType()),
     T.StructField("table_of_insert", T.StringType()),
@@ -114,8 +118,9 @@ class DetailTable:
         top = self.spark.read.schema(self._schema()).parquet(self.path).agg(F.max("version")).first()[0]
         return None if top is None else int(top)
 
-    def current(self) -> DataFrame:
-        v = self.version()
+    def current(self, version: int | None = -1) -> DataFrame:
+        """Rows of ``version`` (default: the latest)."""
+        v = self.version() if version == -1 else version
         if v is None:
             return self.spark.createDataFrame([], self.spec.schema)
         stored = self.spark.read.schema(self._schema()).parquet(self.path)
@@ -124,38 +129,52 @@ class DetailTable:
     def upsert(self, batch: DataFrame) -> None:
         """Write the next version: the current rows with the batch upserted."""
         v = self.version()
-        merged = upsert_table(self.current(), batch.select(*self.spec.columns), list(self.spec.keys))
+        merged = upsert_table(self.current(v), batch.select(*self.spec.columns), list(self.spec.keys))
         nxt = 0 if v is None else v + 1
         (merged.withColumn("version", F.lit(nxt).cast("long")).write.mode("append")
          .partitionBy("version").parquet(self.path))
 
 
-def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse: str) -> DataFrame:
-    """Load one extract; returns its one-row summary."""
+def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse: str) -> tuple:
+    """Load one extract; returns (summary row, load-log row).
+
+    The classified rows feed three outputs (summary, quarantine, detail
+    table), so they are computed once and kept on the executors for the
+    duration of the load; a lost executor only recomputes its share.
+    """
     started = now()
-    classified = classify(prepared(df, spec), spec)
-    (classified.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(spec.name))
-     .write.mode("append").parquet(f"{warehouse}/quarantine/{spec.name}"))
-    table = DetailTable(spark, f"{warehouse}/detail", spec)
-    table.upsert(classified.where(F.col("reason").isNull()))
-    summary = load_summary(classified, spec.name).collect()[0]
+    classified = classify(prepared(df, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = load_summary(classified, spec.name).collect()[0]
+        (classified.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(spec.name))
+         .write.mode("append").parquet(f"{warehouse}/quarantine/{spec.name}"))
+        table = DetailTable(spark, f"{warehouse}/detail", spec)
+        table.upsert(classified.where(F.col("reason").isNull()))
+    finally:
+        classified.unpersist()
     finished = now()
-    log = spark.createDataFrame(
-        [(started, finished, spec.name, int(summary["rows_loaded"]), str(finished - started))],
-        LOAD_LOG_SCHEMA)
-    append_numbered(log, f"{warehouse}/insert_log", id_col="id")
-    return spark.createDataFrame([tuple(summary)], SUMMARY_SCHEMA)
+    log_row = (clock_record_id(), started, finished, spec.name, int(summary["rows_loaded"]),
+               str(finished - started))
+    return tuple(summary), log_row
 
 
 def run_load_detail_layer(spark: SparkSession, source_dir: str,
-                          warehouse: str | None = None) -> DataFrame:
-    """Load the six extracts; one summary row per table."""
+                          warehouse: str | None = None, parallel: int = 6) -> DataFrame:
+    """Load the six extracts; one summary row per table.
+
+    The tables are independent, so up to ``parallel`` loads run as
+    concurrent Spark jobs (each writes only its own quarantine and detail
+    folders).  The load log is appended once, after all loads finished.
+    """
     wh = warehouse or source_warehouse(spark, source_dir)
-    out = None
-    for spec in EXTRACTS:
-        row = load_extract(spark, read_extract(spark, source_dir, spec), spec, wh)
-        out = row if out is None else out.unionByName(row)
-    return out
+
+    def load(spec: TableSpec) -> tuple:
+        return load_extract(spark, read_extract(spark, source_dir, spec), spec, wh)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(load, EXTRACTS))
+    append_rows(spark, f"{wh}/insert_log", [log for _, log in results], LOAD_LOG_SCHEMA)
+    return spark.createDataFrame([summary for summary, _ in results], SUMMARY_SCHEMA)
 
 
 def constraint_violations(df: DataFrame, spec: TableSpec, rates: DataFrame | None = None) -> DataFrame:
