@@ -200,7 +200,12 @@ def leg_factors(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
 def postings_in_rub(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Both legs of every distinct posting valued in roubles."""
     p = distinct_postings(postings)
+    # One row per active (day, account): usually far smaller than the
+    # postings, so it is broadcast after a size check and the hot
+    # correspondent account is not funnelled into one join task.
     factors = leg_factors(p, accounts, rates).select("on_date", "account_rk", "factor")
+    factors = broadcast_if_small(factors, size_of=posting_legs(p, keep=["oper_date"]).select(
+        F.col("oper_date").alias("on_date"), "account_rk").dropDuplicates())
     fc = factors.select(F.col("on_date").alias("oper_date"),
                         F.col("account_rk").alias("credit_account_rk"),
                         F.col("factor").alias("credit_factor"))
