@@ -4,6 +4,7 @@ exports and CSV dialects."""
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import accepted_rows, replay
@@ -136,3 +137,49 @@ def test_csv_dialects_read_identically(spark, scratch_dir):
     first = spark_rows(tables[0])
     assert len(first) == 1 and first[0][1] == "Балансовые" and first[0][4] is None
     assert all(spark_rows(t) == first for t in tables[1:])
+
+
+def test_delta_audit_logs_each_delta_once(spark, scratch_dir):
+    folder = data_dir("odd")
+    log = mirror.run_delta_audit(spark, folder, warehouse=scratch_dir).collect()
+    deltas = _table(spark, "account_deltas")
+    applied = {r["delta_id"]: r["count"] for r in accepted_rows(deltas).groupBy("delta_id").count().collect()}
+    assert sorted(r["delta_directory"] for r in log) == sorted(str(i) for i in applied)
+    assert all(r["table_name"] == "md_account_d" and r["time_start"] <= r["time_end"] for r in log)
+    assert {int(r["delta_directory"]): r["rows_applied"] for r in log} == applied
+    again = mirror.run_delta_audit(spark, folder, warehouse=scratch_dir)
+    assert again.count() == len(log)
+
+
+def test_mirror_history_ends_in_the_replayed_mirror(spark):
+    deltas = _table(spark, "account_deltas")
+    history = mirror.mirror_history(deltas)
+    current = history.where(F.col("to_delta").isNull()).drop("from_delta", "to_delta")
+    want = replay(accepted_rows(deltas)).select(*current.columns)
+    assert spark_rows(current) == spark_rows(want)
+
+
+def test_forecast_matches_a_least_squares_fit(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from ledgerflow.plans.forecast import turnover_forecast
+    # Made-up turnover rows: account 1 grows by 10 a month, account 2 is
+    # active in February only.
+    rows = [(dt.date(2018, 1, 5), 1, 100.0, 1.0), (dt.date(2018, 2, 7), 1, 110.0, 2.0),
+            (dt.date(2018, 3, 9), 1, 120.0, 3.0), (dt.date(2018, 2, 2), 2, 50.0, None)]
+    df = spark.createDataFrame(rows, "on_date date, account_rk long, credit_amount_rub double, "
+                                     "debet_amount_rub double").selectExpr(
+        "on_date", "account_rk", "CAST(credit_amount_rub AS DECIMAL(23,8)) AS credit_amount_rub",
+        "CAST(debet_amount_rub AS DECIMAL(23,8)) AS debet_amount_rub")
+    got = {r["account_rk"]: r for r in turnover_forecast(df, "2018-01-01", "2018-03-31").collect()}
+
+    def fit(values):
+        slope, intercept = np.polyfit([0.0, 1.0, 2.0], values, 1)
+        return max(0.0, intercept + 3 * slope)
+
+    assert float(got[1]["credit_rub_forecast"]) == pytest.approx(fit([100, 110, 120]))
+    assert float(got[1]["debet_rub_forecast"]) == pytest.approx(fit([1, 2, 3]))
+    assert float(got[2]["credit_rub_forecast"]) == pytest.approx(fit([0, 50, 0]))
+    assert got[1]["forecast_month"] == dt.date(2018, 4, 1) and got[2]["active_months"] == 1
