@@ -7,10 +7,10 @@ longer than declared, upserts the rest into the keyed detail table and
 logs each load.  ``constraint_report`` counts the same violations without
 changing anything.
 
-Detail tables are stored as numbered versions (``version=<n>``); an
-upsert reads the current version and writes the next, so a table is never
-overwritten while it is read, and a failed load leaves the current
-version in place.
+Detail tables are partitioned by the date in their key; an upsert reads
+and rewrites only the partitions of the batch's dates, from a checkpointed
+copy of the merged rows, so a partition is never overwritten while it is
+read and reruns of the same extracts change nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ledgerflow.functions.text import strip_fraction
 from ledgerflow.operators.merge import upsert_table
 from ledgerflow.plans.turnover import LOCAL_CODES
 from ledgerflow.schemas import ACCOUNTS, EXTRACTS, RATES, TableSpec
-from ledgerflow.session import source_warehouse
+from ledgerflow.session import checkpoint_dir, source_warehouse
 from ledgerflow.sinks.logs import append_rows, clock_record_id, now, path_exists
 
 LOAD_LOG_SCHEMA = T.StructType([
@@ -103,36 +103,39 @@ def load_summary(classified: DataFrame, table_name: str) -> DataFrame:
 
 
 class DetailTable:
-    """A keyed detail table stored as numbered Parquet versions."""
+    """A keyed detail table stored as Parquet partitioned by its key's date.
+
+    Every extract key holds a date (posting day, snapshot day or version
+    start), so an upsert only touches the partitions of the dates in the
+    batch: it reads those partitions, merges the batch in, cuts the lineage
+    with a reliable checkpoint (the partitions are about to be replaced)
+    and overwrites exactly those partitions.  Other dates are not read or
+    written.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
+        self.date_col = next(k for k in spec.keys
+                             if isinstance(spec.schema[k].dataType, T.DateType))
 
-    def _schema(self) -> T.StructType:
-        return T.StructType(list(self.spec.schema) + [T.StructField("version", T.LongType())])
-
-    def version(self) -> int | None:
+    def current(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
-            return None
-        top = self.spark.read.schema(self._schema()).parquet(self.path).agg(F.max("version")).first()[0]
-        return None if top is None else int(top)
-
-    def current(self, version: int | None = -1) -> DataFrame:
-        """Rows of ``version`` (default: the latest)."""
-        v = self.version() if version == -1 else version
-        if v is None:
             return self.spark.createDataFrame([], self.spec.schema)
-        stored = self.spark.read.schema(self._schema()).parquet(self.path)
-        return stored.where(F.col("version") == v).select(*self.spec.columns)
+        return self.spark.read.schema(self.spec.schema).parquet(self.path).select(*self.spec.columns)
 
     def upsert(self, batch: DataFrame) -> None:
-        """Write the next version: the current rows with the batch upserted."""
-        v = self.version()
-        merged = upsert_table(self.current(v), batch.select(*self.spec.columns), list(self.spec.keys))
-        nxt = 0 if v is None else v + 1
-        (merged.withColumn("version", F.lit(nxt).cast("long")).write.mode("append")
-         .partitionBy("version").parquet(self.path))
+        """Upsert ``batch`` by key: matched keys take the batch row whole."""
+        batch = batch.select(*self.spec.columns)
+        dates = [r[0] for r in batch.select(self.date_col).distinct().collect()]
+        if not dates:
+            return
+        touched = self.current().where(F.col(self.date_col).isin(dates))
+        checkpoint_dir(self.spark)
+        merged = upsert_table(touched, batch, list(self.spec.keys)).checkpoint(eager=True)
+        (merged.hint("rebalance", self.date_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.date_col)
+         .parquet(self.path))
 
 
 def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse: str) -> tuple:
