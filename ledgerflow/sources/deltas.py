@@ -3,14 +3,25 @@
 A delta root holds folders named by number (``995``, ``996``, ... ``1000``),
 each with CSV files of changed rows.  One lazy read covers every folder; the
 folder number is taken from each row's file path, so no folder listing runs
-on the driver and new folders are picked up by the same glob.
+on the driver and new folders are picked up by the same glob.  Spark's CSV
+reader accepts files ending lines with CR, LF or CRLF.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+DELTA_GLOB = "[0-9]*/*.csv"
+
+
+def _tag(raw: DataFrame, columns: list[str]) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    return raw.select(
+        F.regexp_extract(path, r"/([0-9]+)/[^/]*$", 1).cast("long").alias("delta_id"),
+        F.regexp_extract(path, r"([^/]*)$", 1).alias("file_name"),
+        *[F.col(c) for c in columns])
 
 
 def read_delta_dirs(spark: SparkSession, root: str, sep: str = ";",
@@ -23,10 +34,20 @@ def read_delta_dirs(spark: SparkSession, root: str, sep: str = ";",
     """
     raw = (spark.read.option("header", True).option("sep", sep)
            .option("encoding", encoding).option("inferSchema", False)
-           .csv(f"{root.rstrip('/')}/[0-9]*/*.csv"))
-    raw = raw.toDF(*[c.lower() for c in raw.columns])
-    path = F.col("_metadata.file_path")
-    return raw.select(
-        F.regexp_extract(path, r"/([0-9]+)/[^/]*$", 1).cast("long").alias("delta_id"),
-        F.regexp_extract(path, r"([^/]*)$", 1).alias("file_name"),
-        *raw.columns)
+           .csv(f"{root.rstrip('/')}/{DELTA_GLOB}"))
+    tagged = _tag(raw, raw.columns)
+    return tagged.toDF(*[c.lower() for c in tagged.columns])
+
+
+def read_delta_stream(spark: SparkSession, root: str, columns: list[str], sep: str = ";",
+                      encoding: str = "UTF-8") -> DataFrame:
+    """A stream of the rows of delta folders as they appear under ``root``.
+
+    Streams need a schema up front: ``columns`` names the file's columns in
+    order (the header row is skipped), all read as text.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = (spark.readStream.schema(schema).option("header", True).option("enforceSchema", True)
+           .option("sep", sep).option("encoding", encoding)
+           .csv(f"{root.rstrip('/')}/{DELTA_GLOB}"))
+    return _tag(raw, columns)

@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.merge import accepted_rows, replay
+from ledgerflow.operators.merge import MIRROR_COLUMNS, accepted_rows, replay
 from ledgerflow.plans import categories, loading, mirror, report_export, turnover
 from ledgerflow.plans.form101 import REPORT_TABLE
 from ledgerflow.schemas import LEDGER
 from ledgerflow.sources.csv import read_csv_positional
+from ledgerflow.sources.deltas import read_delta_dirs
 from ledgerflow.streaming import jobs as streams
 from tests.helpers import data_dir, spark_rows
 
@@ -183,3 +184,31 @@ def test_forecast_matches_a_least_squares_fit(spark):
     assert float(got[1]["debet_rub_forecast"]) == pytest.approx(fit([1, 2, 3]))
     assert float(got[2]["credit_rub_forecast"]) == pytest.approx(fit([0, 50, 0]))
     assert got[1]["forecast_month"] == dt.date(2018, 4, 1) and got[2]["active_months"] == 1
+
+
+def _write_delta(root, delta_id, rows, line_end):
+    # Made-up account rows in the layout of a delta file.
+    header = ";".join(c.upper() for c in MIRROR_COLUMNS)
+    lines = [header] + [";".join("" if v is None else v for v in r) for r in rows]
+    os.makedirs(os.path.join(root, str(delta_id)), exist_ok=True)
+    with open(os.path.join(root, str(delta_id), f"md_account_d_{delta_id}.csv"), "wb") as f:
+        f.write(line_end.join(lines).encode("utf-8") + line_end.encode("utf-8"))
+
+
+def test_delta_folders_batch_and_stream(spark, scratch_dir):
+    root, wh = os.path.join(scratch_dir, "deltas"), os.path.join(scratch_dir, "wh")
+
+    def row(key, branch):
+        return ("01.01.2018", "31.12.2050", "7", key, "A", "1", "810", "5", branch, "Y")
+
+    _write_delta(root, 999, [row("40817810000000000001", "1"), row("40817810000000000002", None)], "\r")
+    _write_delta(root, 1000, [row("40817810000000000002", "3")], "\r\n")
+    first = streams.mirror_stream_from_dirs(spark, root, wh)
+    assert {r["account_number"]: r["branch_id"] for r in first.collect()} == {
+        "40817810000000000001": "1", "40817810000000000002": "3"}
+    _write_delta(root, 1002, [row("40817810000000000001", None), row("40817810000000000003", "9")], "\n")
+    current = streams.mirror_stream_from_dirs(spark, root, wh)
+    batch = read_delta_dirs(spark, root)
+    assert sorted(r["delta_id"] for r in batch.select("delta_id").distinct().collect()) == [999, 1000, 1002]
+    assert spark_rows(current) == spark_rows(replay(accepted_rows(batch)))
+    assert mirror.MirrorStore(spark, os.path.join(wh, "dir_mirror")).log().count() == 3
