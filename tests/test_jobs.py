@@ -212,3 +212,27 @@ def test_delta_folders_batch_and_stream(spark, scratch_dir):
     assert sorted(r["delta_id"] for r in batch.select("delta_id").distinct().collect()) == [999, 1000, 1002]
     assert spark_rows(current) == spark_rows(replay(accepted_rows(batch)))
     assert mirror.MirrorStore(spark, os.path.join(wh, "dir_mirror")).log().count() == 3
+
+
+def test_sql_over_views_and_catalog_tables(spark, scratch_dir):
+    from ledgerflow.sinks import catalog
+    from ledgerflow.sources.sql import query_views
+    athletes = _table(spark, "athletes")
+    by_sql = query_views(spark, """
+        WITH a AS (SELECT lower(discipline) AS discipline, discipline AS raw FROM athletes)
+        SELECT discipline, count(raw) AS count FROM a GROUP BY discipline""", {"athletes": athletes})
+    assert spark_rows(by_sql) == spark_rows(categories.category_counts(athletes))
+    day = query_views(spark, "SELECT count(*) FROM postings WHERE oper_date = :d",
+                      {"postings": _table(spark, "ft_posting_f")}, {"d": "2018-01-09"}).first()[0]
+    assert day == _table(spark, "ft_posting_f").where("oper_date = '2018-01-09'").count()
+    turnover.run_account_turnover(spark, data_dir("sf0.001"), "2018-01-01", "2018-01-31",
+                                  warehouse=scratch_dir)
+    catalog.create_database(spark, "dm")
+    catalog.register_table(spark, "dm.dm_account_turnover_f", f"{scratch_dir}/{turnover.TURNOVER_TABLE}",
+                           turnover.TURNOVER_SCHEMA, ("on_date",))
+    stored = spark.read.parquet(f"{scratch_dir}/{turnover.TURNOVER_TABLE}")
+    assert spark.table("dm.dm_account_turnover_f").count() == stored.count()
+    catalog.create_like(spark, "dm.dm_account_turnover_f", "dm.turnover_copy", f"{scratch_dir}/copy")
+    catalog.insert_columns(spark, "dm.turnover_copy", stored.limit(5), ["on_date", "account_rk"])
+    copy = spark.table("dm.turnover_copy").collect()
+    assert len(copy) == 5 and all(r["credit_amount"] is None for r in copy)
