@@ -28,6 +28,7 @@ from ledgerflow.plans.turnover import LOCAL_CODES
 from ledgerflow.schemas import ACCOUNTS, EXTRACTS, RATES, TableSpec
 from ledgerflow.session import checkpoint_dir, source_warehouse
 from ledgerflow.sinks.logs import append_rows, clock_record_id, now, path_exists
+from ledgerflow.sources.values import empty_frame, literal_rows
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -121,7 +122,7 @@ class DetailTable:
 
     def current(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.spec.schema)
+            return empty_frame(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(self.path).select(*self.spec.columns)
 
     def upsert(self, batch: DataFrame) -> None:
@@ -177,7 +178,7 @@ def run_load_detail_layer(spark: SparkSession, source_dir: str,
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(load, EXTRACTS))
     append_rows(spark, f"{wh}/insert_log", [log for _, log in results], LOAD_LOG_SCHEMA)
-    return spark.createDataFrame([summary for summary, _ in results], SUMMARY_SCHEMA)
+    return literal_rows(spark, [summary for summary, _ in results], SUMMARY_SCHEMA)
 
 
 def constraint_violations(df: DataFrame, spec: TableSpec, rates: DataFrame | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from ledgerflow.sinks.files import plain_text
 from ledgerflow.sinks.logs import append_numbered, now, session_user
 from ledgerflow.sources.csv import cast_to_schema, text_schema
 from ledgerflow.sources.tables import SourceTables
+from ledgerflow.sources.values import literal_rows
 
 INDEX_COLUMN = "row_idx"
 PATCHABLE = [c for c in REPORT_COLUMNS[5:]]
@@ -57,7 +58,7 @@ class TransferLog:
 
     def flush(self) -> DataFrame:
         """Append the collected entries (record numbers assigned on write)."""
-        df = self.spark.createDataFrame(self.rows, TRANSFER_LOG_SCHEMA)
+        df = literal_rows(self.spark, self.rows, TRANSFER_LOG_SCHEMA)
         append_numbered(df, self.path)
         self.rows = []
         return df

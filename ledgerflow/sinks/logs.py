@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sources.values import literal_rows
+
 MESSAGE_LOG_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("date_time", T.TimestampNTZType()),
@@ -67,7 +69,7 @@ def append_numbered(df: DataFrame, path: str, id_col: str = "record_id") -> None
 def append_rows(spark: SparkSession, path: str, rows: list[tuple],
                 schema: T.StructType) -> None:
     """Append a few driver-built rows to the log at ``path``."""
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+    literal_rows(spark, rows, schema).write.mode("append").parquet(path)
 
 
 def session_user(spark: SparkSession) -> str:
@@ -84,7 +86,7 @@ def clock_record_id() -> int:
 def log_message(spark: SparkSession, path: str, source: str, message: str,
                 message_type: int = NOTICE) -> None:
     """Append one message, keeping the caller's level."""
-    df = spark.createDataFrame(
-        [(clock_record_id(), now(), source, message_type, message, session_user(spark),
-          spark.sparkContext.applicationId)], MESSAGE_LOG_SCHEMA)
+    df = literal_rows(
+        spark, [(clock_record_id(), now(), source, message_type, message, session_user(spark),
+                 spark.sparkContext.applicationId)], MESSAGE_LOG_SCHEMA)
     df.write.mode("append").parquet(path)
