@@ -10,6 +10,7 @@ from ledgerflow.functions.dates import as_date
 from ledgerflow.functions.money import RATE
 from ledgerflow.functions.text import strip_fraction
 from ledgerflow.operators.dedup import distinct_rows
+from ledgerflow.operators.numbering import prefix_aggregate
 from ledgerflow.operators.temporal import account_versions_as_of
 from ledgerflow.sources.tables import SourceTables
 
@@ -36,19 +37,23 @@ def interval_issues(df: DataFrame, table_name: str, key: str, start: str, end: s
     """Overlapping version pairs and open or reversed intervals of one table.
 
     Distinct rows are compared.  A pair is listed once, ordered by (start,
-    end, row content).  Candidate pairs meet on (entity, year of the later
-    start): the earlier row is repeated for each year its interval covers,
-    the later one only for its start year, so the join never pairs every
-    version of an entity with every other.
+    end, row content).  Only versions whose start lies before the latest end
+    of the entity's earlier versions can be the later member of a pair;
+    those meet candidate earlier versions on (entity, year of the later
+    start), the earlier row repeated for each year its interval covers.
     """
     rows = distinct_rows(df).select(
         F.col(key).cast("string").alias("entity_key"), F.col(start).alias("s"),
         F.col(end).alias("e"),
         F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("rid"))
-    a = rows.where(F.col("e").isNotNull() & (F.col("s") <= F.col("e"))).withColumn(
-        "year", F.explode(F.sequence(F.year("s"), F.year("e")))).alias("a")
-    b = rows.where(F.col("e").isNotNull() & (F.col("s") <= F.col("e"))).withColumn(
-        "year", F.year("s")).alias("b")
+    proper = rows.where(F.col("e").isNotNull() & (F.col("s") <= F.col("e")))
+    a = proper.withColumn("year", F.explode(F.sequence(F.year("s"), F.year("e")))).alias("a")
+    # Only versions that overlap some earlier version can start a pair: the
+    # running maximum of earlier ends (computed without a per-entity window)
+    # keeps the pair join to those, however many versions an entity has.
+    flagged = prefix_aggregate(proper, ["entity_key"], ["s", "e", "rid"], "e", "_prev_end", "max")
+    b = (flagged.where(F.col("_prev_end") >= F.col("s")).drop("_prev_end")
+         .withColumn("year", F.year("s")).alias("b"))
     before = ((F.col("a.s") < F.col("b.s"))
               | ((F.col("a.s") == F.col("b.s")) & (F.col("a.e") < F.col("b.e")))
               | ((F.col("a.s") == F.col("b.s")) & (F.col("a.e") == F.col("b.e"))
