@@ -3,6 +3,10 @@
 ``broadcast_if_small`` broadcasts a side only after checking its row count
 against a bound; above the bound the plan stays a shuffle join, where AQE
 may still pick a broadcast from runtime sizes and splits skewed partitions.
+The check should probe a cheap frame with at least as many rows (the raw
+lookup table, not a de-duplicated or aggregated copy).  Sides that are
+derived by aggregation are not hinted at all: AQE sees their real size
+after the shuffle that produces them and broadcasts them when small.
 """
 
 from __future__ import annotations

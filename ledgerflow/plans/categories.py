@@ -2,7 +2,9 @@
 
 A few disciplines hold most athlete rows, so every job aggregates the
 athletes first (map-side combined per discipline) and only then meets the
-lookup, which is broadcast after a size check.
+lookup.  The lookup is broadcast after a size check on its raw rows; the
+aggregated athlete side is left to AQE, which broadcasts it when its
+runtime size is small.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def category_counts_in_lookup(athletes: DataFrame, lookup: DataFrame,
     union of the lookup with the athletes would.
     """
     per_lookup = lookup.groupBy("discipline").agg(F.count(F.lit(1)).alias("m"))
-    counts = broadcast_if_small(_lower_counts(athletes))
+    counts = _lower_counts(athletes)
     rows = per_lookup.join(counts, "discipline", "left")
     n = F.coalesce("n", F.lit(0))
     total = n + F.col("m") if literal else n
@@ -74,7 +76,8 @@ def unknown_disciplines(athletes: DataFrame, lookup: DataFrame) -> DataFrame:
     norm = per_spelling.withColumn("norm", normal_form("discipline")).where(F.col("norm") != "")
     per_norm = norm.groupBy(F.col("norm").alias("norm")).agg(
         F.sum("n").cast("long").alias("rows"), F.min("discipline").alias("example"))
-    known = broadcast_if_small(lookup.select(F.col("discipline").alias("norm")).distinct())
+    known = broadcast_if_small(lookup.select(F.col("discipline").alias("norm")).distinct(),
+                               size_of=lookup)
     return per_norm.join(known, "norm", "left_anti").select(
         F.col("norm").alias("discipline"), "rows", "example")
 
@@ -85,7 +88,7 @@ def season_counts(athletes: DataFrame, lookup: DataFrame) -> DataFrame:
                 .groupBy(normal_form("discipline").alias("discipline"))
                 .agg(F.count(F.lit(1)).alias("n")))
     joined = lookup.select("discipline", "season").join(
-        broadcast_if_small(per_norm), "discipline", "left")
+        per_norm, "discipline", "left")
     return joined.groupBy("season").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("athletes"),
         F.count_distinct(F.when(F.col("n") > 0, F.col("discipline"))).alias("disciplines"))

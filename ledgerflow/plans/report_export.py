@@ -100,7 +100,8 @@ def patch_cells(report: DataFrame, patches: DataFrame, from_date) -> DataFrame:
                                                        F.col("w.v").alias("v"))))
     wide = wide.select("ledger_account", "characteristic",
                        *[F.col(c).alias(f"_p_{c}") for c in PATCHABLE])
-    joined = report.join(broadcast_if_small(wide), ["ledger_account", "characteristic"], "left")
+    joined = report.join(broadcast_if_small(wide, size_of=patches),
+                         ["ledger_account", "characteristic"], "left")
     cols = []
     for c in REPORT_COLUMNS:
         if c in PATCHABLE:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.dates import as_date, day_range, to_pydate, valid_on
 from ledgerflow.functions.money import AMOUNT, RATE, REPORT, amount
 from ledgerflow.operators.dedup import distinct_postings, distinct_rows
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from ledgerflow.operators.legs import CREDIT, DEBIT, posting_legs
 from ledgerflow.operators.temporal import account_versions_on_dates
 from ledgerflow.session import source_warehouse
@@ -203,9 +203,11 @@ def postings_in_rub(postings: DataFrame, accounts: DataFrame, rates: DataFrame)
     # One row per active (day, account): usually far smaller than the
     # postings, so it is broadcast after a size check and the hot
     # correspondent account is not funnelled into one join task.
+    # There are at most two (day, account) pairs per posting line, so a
+    # bounded count of raw lines proves the size without a shuffle; above
+    # the bound AQE may still broadcast from runtime sizes.
     factors = leg_factors(p, accounts, rates).select("on_date", "account_rk", "factor")
-    factors = broadcast_if_small(factors, size_of=posting_legs(p, keep=["oper_date"]).select(
-        F.col("oper_date").alias("on_date"), "account_rk").dropDuplicates())
+    factors = broadcast_if_small(factors, DEFAULT_BROADCAST_ROWS // 2, size_of=postings)
     fc = factors.select(F.col("on_date").alias("oper_date"),
                         F.col("account_rk").alias("credit_account_rk"),
                         F.col("factor").alias("credit_factor"))
@@ -242,7 +244,9 @@ def unmatched_posting_legs(postings: DataFrame, accounts: DataFrame) -> DataFram
     known_ids = accounts.select("account_rk").dropDuplicates().withColumn("known", F.lit(True))
     flagged = unmatched.join(known_ids, "account_rk", "left").select(
         "oper_date", "account_rk", F.coalesce("known", F.lit(False)).alias("known"))
-    out = legs.join(broadcast_if_small(flagged), ["oper_date", "account_rk"], "inner")
+    # The unmatched pairs are derived (usually few): AQE broadcasts them
+    # from their runtime size, else the join splits skewed partitions.
+    out = legs.join(flagged, ["oper_date", "account_rk"], "inner")
     return out.select("id", "leg", "oper_date", "account_rk",
                       F.col("amount").cast("double").alias("amount"), "known")
 
