@@ -282,3 +282,28 @@ def test_turnover_plan_scans_postings_once_without_python_or_cartesian(spark, ca
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert plan.count("ft_posting_f.parquet") == 1
+
+
+def test_core_plans_have_no_cartesian_nested_loop_or_python(spark, capsys):
+    from ledgerflow.plans import balances, dimensions
+    from ledgerflow.sources.tables import SourceTables
+    t = SourceTables(spark, data_dir("odd"))
+    frames = [
+        turnover.account_turnover(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d),
+        turnover.postings_in_rub(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d),
+        turnover.missing_rate_legs(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d),
+        form101.form101(t.md_ledger_account_s, t.md_account_d, t.md_currency_d, t.ft_balance_f,
+                        t.md_exchange_rate_d, t.ft_posting_f, report_dates=form101.QUARTER_DATES),
+        balances.balance_reconciliation(t.ft_balance_f, t.ft_posting_f, t.md_account_d),
+        balances.currency_exposure(t.ft_balance_f, t.md_currency_d, t.md_exchange_rate_d),
+        dimensions.rate_calendar(t.md_exchange_rate_d),
+        postings.posting_line_numbers(t.ft_posting_f),
+        mirror.pending_deltas(t.account_deltas, t.delta_log),
+        replay(accepted_rows(t.account_deltas)),
+        categories.season_counts(t.athletes, t.disciplines),
+    ]
+    for df in frames:
+        df.explain("formatted")
+        plan = capsys.readouterr().out
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (bad, plan[:400])
