@@ -19,7 +19,7 @@ DELTA_GLOB = "[0-9]*/*.csv"
 def _tag(raw: DataFrame, columns: list[str]) -> DataFrame:
     path = F.col("_metadata.file_path")
     return raw.select(
-        F.regexp_extract(path, r"/([0-9]+)/[^/]*$", 1).cast("long").alias("delta_id"),
+        F.regexp_extract(path, r"/([0-9]+)/[^/]*$", 1).try_cast("long").alias("delta_id"),
         F.regexp_extract(path, r"([^/]*)$", 1).alias("file_name"),
         *[F.col(c) for c in columns])
 
