@@ -9,7 +9,9 @@ after summing.
 * ``RATE``   holds an exchange rate with up to 8 decimals.
 * ``REPORT`` is the type of every stored mart and report value.
 
-``AMOUNT * RATE`` is ``decimal(38,12)``: exact for the inputs above.
+``AMOUNT * RATE`` is ``decimal(38,12)``: exact for the inputs above.  With
+ANSI casts (Spark's default) a value beyond a type's range raises an error
+instead of losing digits.
 """
 
 from __future__ import annotations
