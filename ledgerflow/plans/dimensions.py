@@ -40,20 +40,29 @@ def interval_issues(df: DataFrame, table_name: str, key: str, start: str, end: s
     end, row content).  Only versions whose start lies before the latest end
     of the entity's earlier versions can be the later member of a pair;
     those meet candidate earlier versions on (entity, year of the later
-    start), the earlier row repeated for each year its interval covers.
+    start), the earlier row repeated for each year its interval covers up to
+    the latest such start.
     """
     rows = distinct_rows(df).select(
         F.col(key).cast("string").alias("entity_key"), F.col(start).alias("s"),
         F.col(end).alias("e"),
         F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("rid"))
     proper = rows.where(F.col("e").isNotNull() & (F.col("s") <= F.col("e")))
-    a = proper.withColumn("year", F.explode(F.sequence(F.year("s"), F.year("e")))).alias("a")
     # Only versions that overlap some earlier version can start a pair: the
     # running maximum of earlier ends (computed without a per-entity window)
     # keeps the pair join to those, however many versions an entity has.
     flagged = prefix_aggregate(proper, ["entity_key"], ["s", "e", "rid"], "e", "_prev_end", "max")
-    b = (flagged.where(F.col("_prev_end") >= F.col("s")).drop("_prev_end")
-         .withColumn("year", F.year("s")).alias("b"))
+    later = flagged.where(F.col("_prev_end") >= F.col("s")).drop("_prev_end")
+    b = later.withColumn("year", F.year("s")).alias("b")
+    # No pair lies in a year after the latest such start, so an open-ended
+    # earlier version is repeated only up to that year.
+    last_year = later.agg(F.max(F.year("s"))).first()[0]
+    if last_year is None:
+        a = proper.withColumn("year", F.lit(None).cast("int")).where(F.lit(False)).alias("a")
+    else:
+        span = F.sequence(F.year("s"), F.least(F.year("e"), F.lit(int(last_year))))
+        a = (proper.where(F.year("s") <= int(last_year))
+             .withColumn("year", F.explode(span)).alias("a"))
     before = ((F.col("a.s") < F.col("b.s"))
               | ((F.col("a.s") == F.col("b.s")) & (F.col("a.e") < F.col("b.e")))
               | ((F.col("a.s") == F.col("b.s")) & (F.col("a.e") == F.col("b.e"))
