@@ -30,7 +30,7 @@ from ledgerflow.sources.tables import SourceTables
 from ledgerflow.sources.values import literal_rows
 
 INDEX_COLUMN = "row_idx"
-PATCHABLE = [c for c in REPORT_COLUMNS[5:]]
+PATCHABLE = list(REPORT_COLUMNS[5:])
 
 TRANSFER_LOG_SCHEMA = T.StructType([
     T.StructField("start_time", T.TimestampNTZType()),
