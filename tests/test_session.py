@@ -29,3 +29,11 @@ def test_approx_athletes_within_five_percent(spark):
     assert set(est) == set(exact.index)
     for d, n in exact.items():
         assert abs(est[d] - n) <= 0.05 * n
+
+
+def test_jdbc_split_read_needs_bounds(spark):
+    import pytest
+
+    from ledgerflow.sources.jdbc import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://unused", "ft_posting_f", partition_column="id")
