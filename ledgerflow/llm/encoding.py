@@ -6,6 +6,7 @@ worker and texts are put together from the ids of their words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +14,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Memo:
+    """Ids of units of text that were met before, and how to get those of new ones.
+
+    ``build`` takes a list of distinct units and returns all their ids in a row
+    and how many each has.  ``most`` bounds the units kept in memory.
+    """
+
+    def __init__(self, build: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int):
+        self._build, self._most = build, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots: dict = {}
+        self._begins, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._flat = np.zeros(0, np.uint32)
+
+    def slots(self, units: pa.Array) -> np.ndarray:
+        """A number for each unit, valid until the next call."""
+        coded = units.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self._slots) > self._most:
+            self._forget()
+        if new := [u for u in distinct if u not in self._slots]:
+            flat, lengths = self._build(new)
+            self._slots.update(zip(new, range(len(self._slots), len(self._slots) + len(new))))
+            self._begins = np.concatenate([self._begins, len(self._flat) + np.cumsum(lengths) - lengths])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self._flat = np.concatenate([self._flat, flat])
+        slots = np.fromiter(map(self._slots.__getitem__, distinct), np.int64, len(distinct))
+        return slots[coded.indices.to_numpy()] if len(distinct) else slots
+
+    def gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the units in a row, and where each unit begins (one more than units)."""
+        lengths = self.lengths[slots]
+        totals = np.concatenate([[0], np.cumsum(lengths)])
+        return self._flat[np.repeat(self._begins[slots] - totals[:-1], lengths) + np.arange(totals[-1])], totals
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, without special tokens.
 
@@ -25,7 +64,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._most_words = most_words
         added = {token.content: i for i, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._added = list(added)
         self._separator = max(added, key=added.get, default=None)
@@ -33,16 +71,11 @@ class WordEncoder:
         whole, parts = self._ids("Ab c.\n d "), [self._ids(x) for x in ("Ab", "c.", "d")]
         if whole != sum(parts, []):
             raise ValueError("the tokenizer's tokens depend on white space")
-        self._forget()
+        self._memo = Memo(self._learn, most_words)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._begins, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._flat = np.zeros(0, np.uint32)
-
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words in a row, and how many each has.
 
@@ -57,39 +90,20 @@ class WordEncoder:
         ends = np.flatnonzero(ids == self._separator_id)
         return ids[ids != self._separator_id], np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [self._encode_words(words[at:at + 500]) for at in range(0, len(words), 500)]
-        lengths = np.concatenate([n for _, n in parts])
-        self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
-        self._begins = np.concatenate([self._begins, len(self._flat) + np.cumsum(lengths) - lengths])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._flat = np.concatenate([self._flat, *(ids for ids, _ in parts)])
-
-    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each word of the texts, and where each text's words begin."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
-        bounds = np.asarray(split.offsets, dtype=np.int64) - split.offsets[0].as_py()
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._slots) > self._most_words:
-            self._forget()
-        if new := [w for w in distinct if w not in self._slots]:
-            self._learn(new)
-        slots = np.fromiter(map(self._slots.__getitem__, distinct), np.int64, len(distinct))
-        return slots[coded.indices.to_numpy()] if len(distinct) else slots, bounds
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([n for _, n in parts])
 
-    def counts(self, texts: pa.Array) -> np.ndarray:
-        """The number of ids of each text."""
-        slots, bounds = self._look_up(texts)
-        return np.diff(np.concatenate([[0], np.cumsum(self._lengths[slots])])[bounds])
+    def word_counts(self, words: pa.Array) -> np.ndarray:
+        """The number of ids of each word."""
+        slots = self._memo.slots(words)
+        return self._memo.lengths[slots]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text followed by ``end_id`` if given, and where each text begins."""
-        slots, bounds = self._look_up(texts)
-        lengths = self._lengths[slots]
-        totals = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._flat[np.repeat(self._begins[slots] - totals[:-1], lengths) + np.arange(totals[-1])]
-        begins = totals[bounds]
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
+        ids, totals = self._memo.gather(self._memo.slots(split.flatten()))
+        begins = totals[split.offsets.to_numpy()]
         if end_id is None:
             return ids, begins
         return np.insert(ids, begins[1:], np.uint32(end_id)), begins + np.arange(len(begins))

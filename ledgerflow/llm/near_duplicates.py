@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import Words, mix, sequence_hashes
+from ledgerflow.llm.words import Words, by_slices, mix, sequence_hashes
 from ledgerflow.sources.tables import read_table
 
 FIRST = 48          # shingles of a set that are looked up
@@ -56,16 +56,6 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _by_slices(build, result: str, text: Column) -> Column:
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [build(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
-            yield pa.concat_arrays(parts) if parts else build(texts)
-
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, result)(text.cast("string"))
-
-
 def shingle_summary(text: Column, size: int, percent: int) -> Column:
     """``n`` shingles, two marks that equal sets share, and the first shingles of the global order."""
     def build(texts: pa.Array) -> pa.StructArray:
@@ -78,7 +68,7 @@ def shingle_summary(text: Column, size: int, percent: int) -> Column:
             [pa.array(n), pa.array(marks[0]), pa.array(marks[1]), _lists([s[:k] for s, k in zip(sets, needed)])],
             ["n", "mark", "second_mark", "first"])
 
-    return _by_slices(build, "n long, mark long, second_mark long, first array<long>", text)
+    return by_slices(build, "n long, mark long, second_mark long, first array<long>", text)
 
 
 def shingle_fragments(text: Column, size: int) -> Column:
@@ -91,7 +81,7 @@ def shingle_fragments(text: Column, size: int) -> Column:
         ends = np.arange(len(texts) + 1, dtype=np.int32) << FRAGMENT_BITS
         return pa.ListArray.from_arrays(pa.array(ends), _lists(parts))
 
-    return _by_slices(build, "array<array<long>>", text)
+    return by_slices(build, "array<array<long>>", text)
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:

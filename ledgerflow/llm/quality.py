@@ -9,14 +9,13 @@ no text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import Words, mix, sequence_hashes, within_text
+from ledgerflow.llm.words import Words, by_slices, mix, sequence_hashes, within_text
 from ledgerflow.sources.tables import read_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
@@ -82,13 +81,7 @@ def _repeated(runs: np.ndarray, text_of: np.ndarray) -> np.ndarray:
 
 def measurements(text: Column) -> Column:
     """The measurements of a text column as a struct."""
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [measure(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
-            yield pa.concat_arrays(parts) if parts else measure(texts)
-
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, ", ".join(f"{m} long" for m in MEASURES))(text.cast("string"))
+    return by_slices(measure, ", ".join(f"{m} long" for m in MEASURES), text)
 
 
 def failure_bits(measured: str) -> Column:

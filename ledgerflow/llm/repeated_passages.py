@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.fm_index import FMIndex
-from ledgerflow.llm.near_duplicates import _by_slices
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import Words, sequence_hashes, text_slices, within_text
+from ledgerflow.llm.words import Words, by_slices, sequence_hashes, text_slices, within_text
 from ledgerflow.sources.tables import read_table
 
 ANCHOR = 8              # words of an anchor
@@ -130,7 +129,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     stretches of a document may overlap.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    anchors = _by_slices(lambda t: _anchors(t, window), "array<struct<anchor: long, start: long, n: long>>", F.col("text"))
+    anchors = by_slices(lambda t: _anchors(t, window), "array<struct<anchor: long, start: long, n: long>>", F.col("text"))
     spans = stored(texts.select("doc_id", F.explode(anchors).alias("s")).select("doc_id", "s.*"), "anchors")
     shared = (spans.groupBy("anchor").agg(F.count("*").alias("spans"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .filter("low < high").select("anchor", (F.col("spans") > CROWDED).alias("crowded")))
@@ -196,6 +195,13 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             .select("row", "cut.*"))
 
 
+def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and ``n_chars`` counted anew where there is one."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return without_repeated_passages(docs, window).select(
+        *(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+
+
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut repeated passages of a folder's documents and report counts and a digest of the words left."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")

@@ -11,7 +11,6 @@ logistic curve over their sum and their largest values scores the document.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import Words, mix, sequence_hashes
+from ledgerflow.llm.words import Words, by_slices, mix, sequence_hashes
 from ledgerflow.sources.tables import read_table
 
 _EDGES = "".join(map(chr, range(1, 65))) + "[\\]^_`{|}~"
@@ -231,16 +230,14 @@ def toxicity(text: Column, model: SpanModel) -> Column:
 
     A null or empty text has the score of a text without toxic words.
     """
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, float] = {}
-        for texts in batches:
-            if len(known) > 500_000:
-                known.clear()
-            parts = [_tag(texts.slice(at, 500), model, known) for at in range(0, len(texts), 500)]
-            yield pa.concat_arrays(parts) if parts else _tag(texts, model, known)
-
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, _RESULT)(text.cast("string"))
+    known: dict[str, float] = {}  # each task's copy fills as it reads
+
+    def tag(texts: pa.Array) -> pa.StructArray:
+        if len(known) > 500_000:
+            known.clear()
+        return _tag(texts, model, known)
+
+    return by_slices(tag, _RESULT, text)
 
 
 def score_documents(docs: DataFrame, model: SpanModel) -> DataFrame:

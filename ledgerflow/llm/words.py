@@ -8,11 +8,13 @@ content alone and agree between tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SPACE = b"\t\n\x0b\x0c\r "
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -134,3 +136,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(at + 1, int(np.searchsorted(total, before + most_bytes, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+
+
+def by_slices(build: Callable[[pa.Array], pa.Array], result: str, text: Column) -> Column:
+    """A column computed from a text column, a few hundred texts at a time."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [build(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
+            yield pa.concat_arrays(parts) if parts else build(texts)
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, result)(text.cast("string"))

@@ -49,7 +49,8 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(reference):
             ids, begins = encoder.encode(pa.array(ODD_TEXTS), 2)
             for i, text in enumerate(ODD_TEXTS):
                 assert ids[begins[i]:begins[i + 1]].tolist() == reference(text, 2)
-            assert (encoder.counts(pa.array(ODD_TEXTS)) + 1 == np.diff(begins)).all()
+            words = pa.array((ODD_TEXTS[9] + " it's").split())
+            assert encoder.word_counts(words).sum() == len(reference(ODD_TEXTS[9] + " it's", 2)) - 1
 
 
 def test_sequences_cover_each_document_once_and_are_full(spark, reference):
