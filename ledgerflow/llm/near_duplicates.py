@@ -33,6 +33,7 @@ FIRST = 48          # shingles of a set that are looked up
 SMALL_LIST = 8      # documents of one shingle that are all paired at once
 COMMON = 64         # documents above which a shingle is passed over by texts with enough rarer ones
 ENOUGH = 16         # rarer shingles with which a text passes over common ones
+TELLING = 40        # shingles looked up from which a quarter must be shared: chance decides otherwise once in 10^11
 FRAGMENT_BITS = 3
 
 
@@ -94,14 +95,6 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose documents lie in different groups."""
-    for side in "ab":
-        own = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        pairs = pairs.join(own, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    return pairs.filter("group_a != group_b")
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """Group documents that link, directly or through others.
 
@@ -119,30 +112,31 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.explode("first").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("held_by")).filter("held_by > 1")
     entries = stored(entries.join(lists, "shingle"), "shingle-entries")
-    common = entries.filter(F.col("held_by") > COMMON).groupBy("doc_id").agg(F.count("*").alias("n_common"))
-    entries = (entries.join(common, "doc_id", "left")
-               .filter((F.col("held_by") <= COMMON) | (F.col("n_first") - F.col("n_common") < ENOUGH))
-               .select("doc_id", "n", "shingle", "held_by"))
+    # a text that shares few of its looked-up shingles with anyone has no partner
+    held = entries.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.count_if(F.col("held_by") > COMMON).alias("n_common"))
+    rare = F.col("n_first") - F.col("n_common")
+    needed = lambda n: F.when(n >= TELLING, F.floor(n / 4)).otherwise(1)
+    entries = stored(entries.join(held, "doc_id").filter(F.col("n_shared") >= needed(F.col("n_first")))
+                     .filter((F.col("held_by") <= COMMON) | (rare < ENOUGH))
+                     .select("doc_id", "n", "shingle", "held_by", needed(rare).alias("needed")), "shared-entries")
 
     # a longer list is dealt at random into short ones, so that pairs stay in proportion to documents
     dealt = entries.withColumn("part", F.pmod(F.xxhash64("doc_id", "shingle"), F.ceil(F.col("held_by") / SMALL_LIST)))
-    candidates = stored(_pairs(dealt, ["shingle", "part"], percent).groupBy("a", "b").agg(F.count("*").alias("met")), "pairs")
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).union(
-        entries.filter(F.col("held_by") > SMALL_LIST).select("doc_id")).distinct()
-    fragments = stored(texts.join(wanted, "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"))
-                       .select("doc_id", F.posexplode(shingle_fragments(F.col("text"), size)).alias("fragment", "shingles"))
-                       .join(sets.groupBy("doc_id").agg(F.first("n").alias("n")), "doc_id"), "fragments")
-
-    likeliest = candidates.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
+    likeliest = stored(_pairs(dealt, ["shingle", "part"], percent).groupBy("a", "b").agg(F.count("*").alias("met"))
+                       .groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")), "pairs")
+    sizes = entries.groupBy("doc_id").agg(F.first("n").alias("n"))
+    fragments = stored(texts.join(sizes, "doc_id").groupBy("doc_id", "n").agg(F.first("text").alias("text"))
+                       .select("doc_id", "n", F.posexplode(shingle_fragments(F.col("text"), size)).alias("fragment", "shingles")),
+                       "fragments")
     links = stored(_linked(likeliest, fragments, percent), "links")
     groups = connected_components(links)
-    # documents of longer lists that did not meet are paired now, unless one group holds them already
-    open_lists = (entries.filter(F.col("held_by") > SMALL_LIST).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
-    rest = _apart(candidates.select("a", "b"), groups).select("a", "b").union(
-        _pairs(open_lists, ["shingle"], percent, "component")).distinct()
-    links = links.union(_linked(rest, fragments, percent))
-    groups = connected_components(links)
+
+    # now every two documents that share enough are compared, unless one group holds them already
+    grouped = (entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    rest = _pairs(grouped, ["shingle"], percent, "component").groupBy("a", "b").agg(
+        F.count("*").alias("met"), F.first("needed").alias("needed")).filter("met >= needed").select("a", "b")
+    groups = connected_components(links.union(_linked(rest, fragments, percent)))
 
     alike = alike.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
@@ -152,11 +146,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
 
 def _pairs(entries: DataFrame, keys: list[str], percent: int, apart: str = "doc_id") -> DataFrame:
     """Pairs ``a`` > ``b`` of documents under one key whose sizes allow the similarity."""
-    left = entries.select(*keys, F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col(apart).alias("apart_a"))
-    right = entries.select(*keys, F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col(apart).alias("apart_b"))
+    left = entries.select(*keys, F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col(apart).alias("apart_a"), F.col("needed").alias("needed_a"))
+    right = entries.select(*keys, F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col(apart).alias("apart_b"), F.col("needed").alias("needed_b"))
     return left.join(right, keys).filter(
         (F.col("a") > F.col("b")) & (F.col("apart_a") != F.col("apart_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    ).select("a", "b", F.least("needed_a", "needed_b").alias("needed"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
