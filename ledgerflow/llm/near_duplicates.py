@@ -7,8 +7,8 @@ itself and summed per pair, so long documents never meet whole.
 
 Candidates share one of the first shingles of the order.  Two sets of
 similarity s have none of their first n in common with a chance of
-(1 - s)^n, which for n = 48 lies far below that of a clash of 64-bit hashes;
-shorter sets use as many as the threshold demands, which leaves no chance.
+(1 - s)^n: once in 10^9 pairs for the 16 that are used; shorter sets use as many
+as the threshold demands, which leaves no chance.
 
 Large groups of copies are never paired off: equal sets count once, and each
 document is first compared with its likeliest smaller partner alone.  Further
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -31,8 +31,8 @@ from ledgerflow.sources.tables import read_table
 
 FIRST = 48          # shingles of a set that are looked up
 SMALL_LIST = 8      # documents of one shingle that are all paired at once
-COMMON = 64         # documents above which a shingle is passed over by texts with enough rarer ones
-ENOUGH = 16         # rarer shingles with which a text passes over common ones
+COMMON = 64         # documents above which a shingle comes after all rarer ones
+ENOUGH = 16         # shared shingles, rarest kind first, under which a text meets others
 TELLING = 40        # shingles looked up from which a quarter must be shared: chance decides otherwise once in 10^11
 FRAGMENT_BITS = 3
 
@@ -109,16 +109,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     same = ["n", "mark", "second_mark"]
     alike = sets.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first"))
 
-    entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.explode("first").alias("shingle"))
+    entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.posexplode("first").alias("place", "shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("held_by")).filter("held_by > 1")
     entries = stored(entries.join(lists, "shingle"), "shingle-entries")
     # a text that shares few of its looked-up shingles with anyone has no partner
-    held = entries.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.count_if(F.col("held_by") > COMMON).alias("n_common"))
-    rare = F.col("n_first") - F.col("n_common")
-    needed = lambda n: F.when(n >= TELLING, F.floor(n / 4)).otherwise(1)
-    entries = stored(entries.join(held, "doc_id").filter(F.col("n_shared") >= needed(F.col("n_first")))
-                     .filter((F.col("held_by") <= COMMON) | (rare < ENOUGH))
-                     .select("doc_id", "n", "shingle", "held_by", needed(rare).alias("needed")), "shared-entries")
+    own = Window.partitionBy("doc_id")
+    needed = F.when(F.col("n_first") >= TELLING, F.floor(F.col("n_first") / 4)).otherwise(1)
+    entries = stored(entries.withColumns({"n_shared": F.count("*").over(own),
+                                          "rank": F.row_number().over(own.orderBy(F.col("held_by") > COMMON, "place"))})
+                     .filter((F.col("n_shared") >= needed) & (F.col("rank") <= ENOUGH))
+                     .select("doc_id", "n", "shingle", "held_by"), "shared-entries")
 
     # a longer list is dealt at random into short ones, so that pairs stay in proportion to documents
     dealt = entries.withColumn("part", F.pmod(F.xxhash64("doc_id", "shingle"), F.ceil(F.col("held_by") / SMALL_LIST)))
@@ -131,11 +131,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     links = stored(_linked(likeliest, fragments, percent), "links")
     groups = connected_components(links)
 
-    # now every two documents that share enough are compared, unless one group holds them already
+    # now every two documents that meet are compared, unless one group holds them already
     grouped = (entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
-    rest = _pairs(grouped, ["shingle"], percent, "component").groupBy("a", "b").agg(
-        F.count("*").alias("met"), F.first("needed").alias("needed")).filter("met >= needed").select("a", "b")
+    rest = _pairs(grouped, ["shingle"], percent, "component").distinct()
     groups = connected_components(links.union(_linked(rest, fragments, percent)))
 
     alike = alike.join(groups, F.col("doc_id") == F.col("node"), "left").select(
@@ -146,12 +145,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
 
 def _pairs(entries: DataFrame, keys: list[str], percent: int, apart: str = "doc_id") -> DataFrame:
     """Pairs ``a`` > ``b`` of documents under one key whose sizes allow the similarity."""
-    left = entries.select(*keys, F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col(apart).alias("apart_a"), F.col("needed").alias("needed_a"))
-    right = entries.select(*keys, F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col(apart).alias("apart_b"), F.col("needed").alias("needed_b"))
+    left = entries.select(*keys, F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col(apart).alias("apart_a"))
+    right = entries.select(*keys, F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col(apart).alias("apart_b"))
     return left.join(right, keys).filter(
         (F.col("a") > F.col("b")) & (F.col("apart_a") != F.col("apart_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    ).select("a", "b", F.least("needed_a", "needed_b").alias("needed"))
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
