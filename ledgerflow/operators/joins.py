@@ -21,10 +21,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows.
 
-    The check reads at most ``bound + 1`` rows, so it stays cheap even when
-    the answer is no.
+    A plain count adds up partial sums (for a stored table, row counts from
+    file footers), so no rows travel to one task.
     """
-    return df.limit(bound + 1).count() <= bound
+    return df.count() <= bound
 
 
 def broadcast_if_small(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS,

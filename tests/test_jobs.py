@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import MIRROR_COLUMNS, accepted_rows, replay
-from ledgerflow.plans import categories, loading, mirror, report_export, turnover
+from ledgerflow.plans import balances, categories, loading, mirror, report_export, turnover
 from ledgerflow.plans.form101 import REPORT_TABLE
 from ledgerflow.schemas import LEDGER
 from ledgerflow.sources.csv import read_csv_positional
 from ledgerflow.sources.deltas import read_delta_dirs
 from ledgerflow.streaming import jobs as streams
-from tests.helpers import data_dir, spark_rows
+from tests.helpers import assert_same_rows, data_dir, spark_rows
 
 
 def _table(spark, name, folder="odd"):
@@ -144,7 +144,8 @@ def test_delta_audit_logs_each_delta_once(spark, scratch_dir):
     folder = data_dir("odd")
     log = mirror.run_delta_audit(spark, folder, warehouse=scratch_dir).collect()
     deltas = _table(spark, "account_deltas")
-    applied = {r["delta_id"]: r["count"] for r in accepted_rows(deltas).groupBy("delta_id").count().collect()}
+    applied = {r["delta_id"]: 0 for r in deltas.select("delta_id").distinct().collect()}
+    applied.update({r["delta_id"]: r["count"] for r in accepted_rows(deltas).groupBy("delta_id").count().collect()})
     assert sorted(r["delta_directory"] for r in log) == sorted(str(i) for i in applied)
     assert all(r["table_name"] == "md_account_d" and r["time_start"] <= r["time_end"] for r in log)
     assert {int(r["delta_directory"]): r["rows_applied"] for r in log} == applied
@@ -236,3 +237,26 @@ def test_sql_over_views_and_catalog_tables(spark, scratch_dir):
     catalog.insert_columns(spark, "dm.turnover_copy", stored.limit(5), ["on_date", "account_rk"])
     copy = spark.table("dm.turnover_copy").collect()
     assert len(copy) == 5 and all(r["credit_amount"] is None for r in copy)
+
+
+def test_turnover_stream_recovers_days_stored_before_a_stop(spark, scratch_dir, monkeypatch):
+    folder = data_dir("sf0.001")
+    run = lambda: streams.turnover_stream(
+        spark, *streams._table_stream_args(spark, folder, "ft_posting_f"), _table(spark, "md_account_d", "sf0.001"),
+        _table(spark, "md_exchange_rate_d", "sf0.001"), scratch_dir)
+
+    def stop(*_):
+        raise RuntimeError("stopped between the two writes")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "replace_periods", stop)
+        with pytest.raises(Exception):
+            run()
+    assert_same_rows(run(), folder, streams.TURNOVER_STREAM_SQL)
+
+
+def test_balance_queries_push_their_dates_to_the_scan(spark):
+    postings = _table(spark, "ft_posting_f")
+    sums = balances.leg_sums(postings, "2018-01-01", "2018-01-31")
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(oper_date" in plan
