@@ -11,8 +11,10 @@ similarity s have none of their first n in common with a chance of
 as the threshold demands, which leaves no chance.
 
 Large groups of copies are never paired off: equal sets count once, and each
-document is first compared with its likeliest smaller partner alone.  Further
-candidates are compared only if they lie in different groups by then.
+document is first compared with one partner alone, the document that holds the
+most widely shared shingles around it, which is the one that the others were
+copied from or close to it.  Further candidates are compared only if they lie in
+different groups by then and their sketches, 1,024 bits a set, do not rule them out.
 """
 
 from __future__ import annotations
@@ -30,11 +32,11 @@ from ledgerflow.llm.words import Words, by_slices, mix, sequence_hashes
 from ledgerflow.sources.tables import read_table
 
 FIRST = 48          # shingles of a set that are looked up
-SMALL_LIST = 8      # documents of one shingle that are all paired at once
 COMMON = 64         # documents above which a shingle comes after all rarer ones
 ENOUGH = 16         # shared shingles, rarest kind first, under which a text meets others
 TELLING = 40        # shingles looked up from which a quarter must be shared: chance decides otherwise once in 10^11
 FRAGMENT_BITS = 3
+SKETCH_BITS = 1024
 
 
 def _shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -53,12 +55,24 @@ def _shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-    flat = np.concatenate([*parts, np.zeros(0, np.uint64)])
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+    flat = np.concatenate([part.view(np.int64) for part in parts] or [np.zeros(0, np.int64)])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the shingles under each of 1,024 hash values are odd in number."""
+    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _sketches_allow(percent: int) -> Column:
+    """Whether a pair may be similar: each shingle that only one of the two sets holds turns one bit at most."""
+    differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
 def shingle_summary(text: Column, size: int, percent: int) -> Column:
-    """``n`` shingles, two marks that equal sets share, and the first shingles of the global order."""
+    """``n`` shingles, two marks that equal sets share, a sketch, and the first shingles of the global order."""
     def build(texts: pa.Array) -> pa.StructArray:
         sets = list(_shingles(texts, size))
         n = np.array([len(s) for s in sets], np.int64)
@@ -66,10 +80,11 @@ def shingle_summary(text: Column, size: int, percent: int) -> Column:
         marks = [np.array([f(s) for s in sets], np.uint64).view(np.int64)
                  for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
         return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(marks[0]), pa.array(marks[1]), _lists([s[:k] for s, k in zip(sets, needed)])],
-            ["n", "mark", "second_mark", "first"])
+            [pa.array(n), pa.array(marks[0]), pa.array(marks[1]), _lists([_sketch(s) for s in sets]),
+             _lists([s[:k] for s, k in zip(sets, needed)])],
+            ["n", "mark", "second_mark", "sketch", "first"])
 
-    return by_slices(build, "n long, mark long, second_mark long, first array<long>", text)
+    return by_slices(build, "n long, mark long, second_mark long, sketch array<long>, first array<long>", text)
 
 
 def shingle_fragments(text: Column, size: int) -> Column:
@@ -107,7 +122,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     sets = stored(texts.select("doc_id", shingle_summary(F.col("text"), size, percent).alias("s"))
                   .select("doc_id", "s.*"), "shingle-sets")
     same = ["n", "mark", "second_mark"]
-    alike = sets.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first"))
+    alike = stored(sets.filter("n > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("first").alias("first")), "different-sets")
 
     entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.posexplode("first").alias("place", "shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("held_by")).filter("held_by > 1")
@@ -116,13 +132,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     own = Window.partitionBy("doc_id")
     needed = F.when(F.col("n_first") >= TELLING, F.floor(F.col("n_first") / 4)).otherwise(1)
     entries = stored(entries.withColumns({"n_shared": F.count("*").over(own),
+                                          "weight": F.sum(F.log2("held_by")).over(own),
                                           "rank": F.row_number().over(own.orderBy(F.col("held_by") > COMMON, "place"))})
                      .filter((F.col("n_shared") >= needed) & (F.col("rank") <= ENOUGH))
-                     .select("doc_id", "n", "shingle", "held_by"), "shared-entries")
-
-    # a longer list is dealt at random into short ones, so that pairs stay in proportion to documents
-    dealt = entries.withColumn("part", F.pmod(F.xxhash64("doc_id", "shingle"), F.ceil(F.col("held_by") / SMALL_LIST)))
-    likeliest = stored(_pairs(dealt, ["shingle", "part"], percent).groupBy("a", "b").agg(F.count("*").alias("met"))
+                     .select("doc_id", "n", "shingle", "weight"), "shared-entries")
+
+    centres = entries.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "n"), F.struct("weight", "doc_id")).alias("centre"))
+    likeliest = stored(entries.join(centres, "shingle")
+                       .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), F.col("n").alias("n_a"),
+                               F.col("centre.n").alias("n_b"))
+                       .filter((F.col("a") != F.col("b")) & _sizes_allow(percent))
+                       .groupBy("a", "b").agg(F.count("*").alias("met"))
                        .groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")), "pairs")
     sizes = entries.groupBy("doc_id").agg(F.first("n").alias("n"))
     fragments = stored(texts.join(sizes, "doc_id").groupBy("doc_id", "n").agg(F.first("text").alias("text"))
@@ -132,9 +152,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     groups = connected_components(links)
 
     # now every two documents that meet are compared, unless one group holds them already
-    grouped = (entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-    rest = _pairs(grouped, ["shingle"], percent, "component").distinct()
+    nodes = (alike.join(groups, F.col("doc_id") == F.col("node"), "left")
+             .select("doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")))
+    rest = _pairs(entries.join(nodes, "doc_id"), percent).distinct()
     groups = connected_components(links.union(_linked(rest, fragments, percent)))
 
     alike = alike.join(groups, F.col("doc_id") == F.col("node"), "left").select(
@@ -143,13 +163,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _pairs(entries: DataFrame, keys: list[str], percent: int, apart: str = "doc_id") -> DataFrame:
-    """Pairs ``a`` > ``b`` of documents under one key whose sizes allow the similarity."""
-    left = entries.select(*keys, F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col(apart).alias("apart_a"))
-    right = entries.select(*keys, F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col(apart).alias("apart_b"))
-    return left.join(right, keys).filter(
-        (F.col("a") > F.col("b")) & (F.col("apart_a") != F.col("apart_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
+def _sizes_allow(percent: int) -> Column:
+    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+
+
+def _pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` > ``b`` of documents under one shingle that lie in different groups and may be similar enough."""
+    def side(name: str) -> DataFrame:
+        return entries.select("shingle", F.col("doc_id").alias(name), *[
+            F.col(column).alias(f"{column}_{name}") for column in ("n", "component", "sketch")])
+
+    return side("a").join(side("b"), "shingle").filter(
+        (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b"))
+        & _sizes_allow(percent) & _sketches_allow(percent)).select("a", "b")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -89,9 +89,7 @@ def test_removed_words_equal_brute_force(spark, monkeypatch, crowded, shard):
     assert repeated_passages.without_repeated_passages(docs.limit(0), 10).count() == 0
 
 
-@pytest.mark.parametrize("small", [8, 2])
-def test_groups_equal_brute_force(spark, monkeypatch, small):
-    monkeypatch.setattr(near_duplicates, "SMALL_LIST", small)
+def test_groups_equal_brute_force(spark):
     texts = odd_texts()
     docs = spark.createDataFrame([(i, t, 0, 1) for i, t in texts.items()], "doc_id long, text string, n long, shingle int")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
