@@ -13,8 +13,9 @@ as the threshold demands, which leaves no chance.
 Large groups of copies are never paired off: equal sets count once, and each
 document is first compared with one partner alone, the document that holds the
 most widely shared shingles around it, which is the one that the others were
-copied from or close to it.  Further candidates are compared only if they lie in
-different groups by then and their sketches, 1,024 bits a set, do not rule them out.
+copied from or close to it.  Further candidates count only while they lie in
+different groups, and each document's first one is compared before the others.
+Sketches of 1,024 bits a set rule out most pairs that are not similar enough.
 """
 
 from __future__ import annotations
@@ -65,10 +66,14 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
-def _sketches_allow(percent: int) -> Column:
-    """Whether a pair may be similar: each shingle that only one of the two sets holds turns one bit at most."""
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and sketches of a pair leave the similarity possible; no similar pair fails.
+
+    Sketches differ in one bit at most for each shingle that only one of the sets holds.
+    """
     differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
-    return (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
 def shingle_summary(text: Column, size: int, percent: int) -> Column:
@@ -132,30 +137,36 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     own = Window.partitionBy("doc_id")
     needed = F.when(F.col("n_first") >= TELLING, F.floor(F.col("n_first") / 4)).otherwise(1)
     entries = stored(entries.withColumns({"n_shared": F.count("*").over(own),
-                                          "weight": F.sum(F.log2("held_by")).over(own),
+                                          "weight": F.sum(F.floor(1000 * F.log2("held_by"))).over(own),
                                           "rank": F.row_number().over(own.orderBy(F.col("held_by") > COMMON, "place"))})
                      .filter((F.col("n_shared") >= needed) & (F.col("rank") <= ENOUGH))
-                     .select("doc_id", "n", "shingle", "weight"), "shared-entries")
-
-    centres = entries.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "n"), F.struct("weight", "doc_id")).alias("centre"))
-    likeliest = stored(entries.join(centres, "shingle")
-                       .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), F.col("n").alias("n_a"),
-                               F.col("centre.n").alias("n_b"))
-                       .filter((F.col("a") != F.col("b")) & _sizes_allow(percent))
-                       .groupBy("a", "b").agg(F.count("*").alias("met"))
-                       .groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")), "pairs")
+                     .join(alike.select("doc_id", "sketch"), "doc_id")
+                     .select("doc_id", "n", "shingle", "weight", "sketch"), "shared-entries")
+
+    centres = entries.groupBy("shingle").agg(F.max(F.struct("weight", "doc_id", "n", "sketch")).alias("c"))
+    central = stored(
+        entries.join(centres, "shingle")
+        .select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"),
+                F.col("c.doc_id").alias("b"), F.col("c.n").alias("n_b"), F.col("c.sketch").alias("sketch_b"), F.col("c.weight").alias("weight_b"))
+        .filter((F.col("a") != F.col("b")) & _may_link(percent))
+        .groupBy("a").agg(F.max_by("b", F.struct("weight_b", "b")).alias("b")), "pairs")
     sizes = entries.groupBy("doc_id").agg(F.first("n").alias("n"))
     fragments = stored(texts.join(sizes, "doc_id").groupBy("doc_id", "n").agg(F.first("text").alias("text"))
                        .select("doc_id", "n", F.posexplode(shingle_fragments(F.col("text"), size)).alias("fragment", "shingles")),
                        "fragments")
-    links = stored(_linked(likeliest, fragments, percent), "links")
-    groups = connected_components(links)
+    links = stored(_linked(central, fragments, percent), "links")
+    grouped = (entries.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    pairs = stored(_pairs(grouped, percent).distinct(), "pairs")
+    first = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    links = stored(links.union(_linked(first, fragments, percent)), "links")
 
-    # now every two documents that meet are compared, unless one group holds them already
-    nodes = (alike.join(groups, F.col("doc_id") == F.col("node"), "left")
-             .select("doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")))
-    rest = _pairs(entries.join(nodes, "doc_id"), percent).distinct()
-    groups = connected_components(links.union(_linked(rest, fragments, percent)))
+    groups = connected_components(links)
+    for end in "ab":
+        pairs = (pairs.join(groups.toDF(end, f"component_{end}"), end, "left")
+                 .withColumn(f"component_{end}", F.coalesce(f"component_{end}", end)))
+    pairs = pairs.filter("component_a != component_b").join(first, ["a", "b"], "left_anti")
+    groups = connected_components(links.union(_linked(pairs, fragments, percent)))
 
     alike = alike.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
@@ -163,10 +174,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _sizes_allow(percent: int) -> Column:
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-
-
 def _pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` > ``b`` of documents under one shingle that lie in different groups and may be similar enough."""
     def side(name: str) -> DataFrame:
@@ -175,7 +182,7 @@ def _pairs(entries: DataFrame, percent: int) -> DataFrame:
 
     return side("a").join(side("b"), "shingle").filter(
         (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b"))
-        & _sizes_allow(percent) & _sketches_allow(percent)).select("a", "b")
+        & _may_link(percent)).select("a", "b")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
