@@ -24,6 +24,7 @@ from ledgerflow.sources.tables import read_table
 
 _EDGES = "".join(map(chr, range(1, 65))) + "[\\]^_`{|}~"
 _CHUNK = 512
+_BATCH = 1 << 19
 _RESULT = "score double, spans array<struct<begin: long, end: long, probability: double>>"
 
 
@@ -121,16 +122,17 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40, evidence_needed:
     texts, truth = [texts[i] for i in distinct], np.asarray([toxic[i] for i in distinct], bool)
     if not truth.any() or truth.all():
         return SpanModel()
-    split = [text.split() for text in texts]
-    bounds = np.concatenate([[0], np.cumsum([len(w) for w in split])])
     index: dict[str, int] = {}
-    words = np.fromiter((index.setdefault(w, len(index)) for ws in split for w in ws), np.int64, bounds[-1])
-    of_word = [features(w) for w in index]
+    split = [np.fromiter((index.setdefault(w, len(index)) for w in text.split()), np.int64) for text in texts]
+    bounds = np.concatenate([[0], np.cumsum([len(w) for w in split])])
+    words = np.concatenate(split)
+    names = list(index)
+    of_word = [features(w) for w in names]
 
     seen = (Counter(), Counter())
-    names = list(index)
     for ws, label in zip(split, truth):
-        seen[int(label)].update({f for w in set(ws) for f in of_word[index[w]]})
+        seen[int(label)].update({f for w in np.unique(ws).tolist() for f in of_word[w]})
+    del split
     share = truth.mean()
     markers = {}
     for name, t in seen[1].items():
@@ -143,10 +145,9 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40, evidence_needed:
     marked = np.zeros(len(names), bool)
     marked[pairs[:, 0]] = True
     labels = marked[words] & np.repeat(truth, np.diff(bounds))
-    follows = np.ones(len(words), bool)
-    follows[bounds[:-1][np.diff(bounds) > 0]] = False
-    follows = np.flatnonzero(follows)
-    seen_links = np.bincount(labels[follows - 1] * 2 + labels[follows], minlength=4).reshape(2, 2)
+    # texts in batches of about _BATCH words, which bound the memory of each pass
+    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(words) + 1, _BATCH)), len(texts)))
+    batches = [(slice(bounds[i], bounds[j]), bounds[i:j + 1] - bounds[i]) for i, j in zip(cuts[:-1], cuts[1:])]
 
     # steps follow the gradient of the labels' likelihood, scaled by each weight's past gradients
     weights = np.zeros(len(markers))
@@ -155,13 +156,20 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40, evidence_needed:
     for _ in range(rounds):
         by_word = np.full(len(names), model.bias)
         np.add.at(by_word, pairs[:, 0], weights[pairs[:, 1]])
-        chances, ahead, back = model.marginals(by_word[words], bounds)
-        left, right = np.stack([np.ones(len(follows)), ahead[follows - 1]]), np.stack([np.ones(len(follows)), back[follows]])
-        joint = left[:, None] * np.exp(model.links)[:, :, None] * right[None]
-        expected = (joint / joint.sum((0, 1))).sum(2)
-        surprise = np.bincount(words, labels - chances, len(names))
+        surprise, link_surprise, link = np.zeros(len(names)), np.zeros((2, 2)), np.exp(model.links)
+        for batch, ends in batches:
+            chances, ahead, back = model.marginals(by_word[words[batch]], ends)
+            surprise += np.bincount(words[batch], labels[batch] - chances, len(names))
+            follows = np.ones(len(chances), bool)
+            follows[ends[:-1][np.diff(ends) > 0]] = False
+            follows = np.flatnonzero(follows)
+            pair = labels[batch][follows - 1] * 2 + labels[batch][follows]
+            left, right = (1.0, ahead[follows - 1]), (1.0, back[follows])
+            total = sum(link[i, j] * left[i] * right[j] for i in (0, 1) for j in (0, 1))
+            link_surprise += np.bincount(pair, minlength=4).reshape(2, 2) - [
+                [np.sum(link[i, j] * left[i] * right[j] / total) for j in (0, 1)] for i in (0, 1)]
         gradients = [np.bincount(pairs[:, 1], surprise[pairs[:, 0]], len(markers)) - 0.05 * weights,
-                     surprise.sum(), seen_links - expected]
+                     surprise.sum(), link_surprise]
         past = [p + g * g for p, g in zip(past, gradients)]
         steps = [0.7 * g / np.sqrt(p) for p, g in zip(past, gradients)]
         weights, model.bias = weights + steps[0], float(model.bias + steps[1])
@@ -169,7 +177,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40, evidence_needed:
     model.weights = dict(zip(markers, weights.tolist()))
 
     by_word = np.array([model.evidence(w) for w in names])
-    facts = _document_facts(model.marginals(by_word[words], bounds)[0], bounds)
+    facts = np.concatenate([_document_facts(model.marginals(by_word[words[batch]], ends)[0], ends) for batch, ends in batches])
     curve = np.zeros(facts.shape[1])
     for _ in range(25):
         p = _sigmoid(facts @ curve)

@@ -65,3 +65,17 @@ def test_held_out_documents_are_told_apart(spark):
     rows = toxicity.run_toxicity(spark, folder).join(labels, "doc_id").filter("held_out").collect()
     hits = sum(r.predicted and r.toxic for r in rows)
     assert hits > 0.9 * sum(r.toxic for r in rows) and hits > 0.95 * sum(r.predicted for r in rows)
+
+
+def test_training_on_empty_texts_and_in_small_batches(monkeypatch):
+    from ledgerflow.llm import toxicity as module
+
+    assert module.train(["", " "], [1, 0]).weights == {}
+    # made-up texts for the test; the last one is empty
+    texts = [f"plain words number {i} here" if i % 4 else f"plain vile{i % 3}ness number {i} here" for i in range(200)] + [""]
+    toxic = [int(i % 4 == 0) for i in range(200)] + [0]
+    whole = module.train(texts, toxic)
+    monkeypatch.setattr(module, "_BATCH", 64)
+    parts = module.train(texts, toxic)
+    assert whole.weights and whole.weights.keys() == parts.weights.keys()
+    np.testing.assert_allclose(whole.curve, parts.curve, rtol=1e-6)
