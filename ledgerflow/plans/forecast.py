@@ -15,12 +15,34 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import month_range, to_pydate
-from ledgerflow.functions.money import REPORT
-from ledgerflow.plans.turnover import PERIOD_END, PERIOD_START, account_turnover
+from ledgerflow.functions.dates import month_range, to_pydate, valid_on
+from ledgerflow.functions.money import RATE, REPORT
+from ledgerflow.plans.turnover import PERIOD_END, PERIOD_START, daily_leg_sums, rates_in_period
 from ledgerflow.sources.tables import SourceTables
 
 
+def rouble_history(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+                   first_day=PERIOD_START, last_day=PERIOD_END) -> DataFrame:
+    """Rouble turnover per day and account, by the latest version and rate valid on the day.
+
+    Unlike the daily mart, which counts an account only in the month its
+    version starts, this holds every day of every known account.
+    """
+    daily = daily_leg_sums(postings, first_day, last_day).alias("d")
+    day = F.col("d.on_date")
+    dated = (daily.join(accounts.alias("v"), (F.col("d.account_rk") == F.col("v.account_rk"))
+                        & valid_on(day, "v.data_actual_date", "v.data_actual_end_date"))
+             .join(rates_in_period(rates, first_day, last_day).alias("r"),
+                   (F.col("r.currency_rk") == F.col("v.currency_rk"))
+                   & valid_on(day, "r.data_actual_date", "r.data_actual_end_date"), "left"))
+    rate = F.max_by(F.coalesce(F.col("r.reduced_cource").cast(RATE), F.lit(1).cast(RATE)),
+                    F.struct("v.data_actual_date", "v.currency_rk", "r.data_actual_date", "r.id"))
+    return dated.groupBy("d.on_date", "d.account_rk", "d.credit_sum", "d.debit_sum").agg(rate.alias("rate")).select(
+        "on_date", "account_rk",
+        (F.col("credit_sum") * F.col("rate")).cast(REPORT).alias("credit_amount_rub"),
+        (F.col("debit_sum") * F.col("rate")).cast(REPORT).alias("debet_amount_rub"))
+
+
 def turnover_forecast(turnover: DataFrame, first_day=PERIOD_START, last_day=PERIOD_END) -> DataFrame:
     """Forecast of each account's rouble turnover for the month after the history."""
     months = [start for start, _ in month_range(first_day, last_day)]
@@ -53,6 +75,5 @@ def turnover_forecast(turnover: DataFrame, first_day=PERIOD_START, last_day=PERI
 
 def run_turnover_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    turnover = account_turnover(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d,
-                                PERIOD_START, PERIOD_END)
+    turnover = rouble_history(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d)
     return turnover_forecast(turnover, to_pydate(PERIOD_START), to_pydate(PERIOD_END))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.session import fresh_folder
 from ledgerflow.sources.csv import allow_charset
 
 
@@ -49,5 +50,17 @@ def write_csv(df: DataFrame, folder: str, sep: str = ";", header: bool = True,
      .csv(folder))
 
 
+def write_csv_file(df: DataFrame, path: str, sep: str = ";") -> None:
+    """Write a small result as one CSV file with a header, named exactly ``path``; a file there is replaced."""
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "csv-file")
+    write_csv(df, folder, sep=sep, single_file=True)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    files = source.getFileSystem(conf)
+    part = files.globStatus(hadoop.Path(source, "part-*"))[0].getPath()
+    hadoop.FileUtil.copy(files, part, target.getFileSystem(conf), target, True, True, conf)
+
+
 def write_parquet(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(folder)

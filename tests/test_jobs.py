@@ -187,6 +187,29 @@ def test_forecast_matches_a_least_squares_fit(spark):
     assert got[1]["forecast_month"] == dt.date(2018, 4, 1) and got[2]["active_months"] == 1
 
 
+def test_forecast_counts_accounts_opened_before_the_history(spark):
+    from ledgerflow.plans.forecast import rouble_history, turnover_forecast
+    # Made-up rows: account 1 has one version, from 2017, and two rates are valid at once.
+    posts = spark.sql("""SELECT id, date'2018-01-10' + INTERVAL 1 MONTH * CAST(id AS INT) AS oper_date, 1L AS credit_account_rk,
+        2L AS debet_account_rk, 100D AS credit_amount, 100D AS debet_amount FROM range(3)""")
+    accounts = spark.sql("""SELECT date'2017-05-01' AS data_actual_date, date'2050-12-31' AS data_actual_end_date,
+        1L AS account_rk, 9L AS currency_rk""")
+    rates = spark.sql("""SELECT id, date'2018-01-01' + CAST(id AS INT) AS data_actual_date, date'2050-12-31' AS data_actual_end_date,
+        9L AS currency_rk, 1D + id AS reduced_cource FROM range(2)""")
+    got = turnover_forecast(rouble_history(posts, accounts, rates), "2018-01-01", "2018-03-31").collect()
+    assert [(r["account_rk"], r["active_months"], float(r["credit_rub_forecast"])) for r in got] == [(1, 3, pytest.approx(200))]
+
+
+def test_posting_extremes_are_saved_as_a_file_of_the_given_name(spark, scratch_dir):
+    from ledgerflow.plans.postings import run_posting_extremes
+    for _ in range(2):
+        row = run_posting_extremes(spark, data_dir("sf0.001"), warehouse=scratch_dir).first()
+    path = os.path.join(scratch_dir, "exports", f"posting_extremes_{row['oper_date']}.csv")
+    with open(path) as file:
+        header, values = file.read().splitlines()
+    assert header.startswith("oper_date,") and values.startswith(str(row["oper_date"]))
+
+
 def _write_delta(root, delta_id, rows, line_end):
     # Made-up account rows in the layout of a delta file.
     header = ";".join(c.upper() for c in MIRROR_COLUMNS)

@@ -244,6 +244,19 @@ def test_prefix_aggregates_match_brute_force_with_a_hot_group(spark):
     assert {r["id"]: r["prev"] for r in mx.collect()} == want
 
 
+def test_numbers_stay_distinct_with_extra_columns_and_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(1_000_000).selectExpr(
+            "IF(id % 3 = 0, NULL, id % 2) AS g", "id", "1 AS w", "repeat('x', CAST(id % 50 AS INT)) AS extra")
+        found = prefix_sums(df, ["g"], ["id"], "w", partitions=7).groupBy("g").agg(
+            F.count("*").alias("n"), F.countDistinct("before").alias("distinct"), F.max("before").alias("last")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sum(r["n"] for r in found) == 1_000_000
+    assert all(r["n"] == r["distinct"] == r["last"] + 1 for r in found)
+
+
 def test_copies_split_large_counts(spark):
     df = spark.createDataFrame([("a", 10), ("b", 1)], "k string, n long")
     got = sorted((r["k"], r["copy_no"]) for r in copies(df, "n", chunk_rows=3).collect())
