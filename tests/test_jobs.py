@@ -200,6 +200,16 @@ def test_forecast_counts_accounts_opened_before_the_history(spark):
     assert [(r["account_rk"], r["active_months"], float(r["credit_rub_forecast"])) for r in got] == [(1, 3, pytest.approx(200))]
 
 
+def test_second_bootstrap_keeps_the_mirror_and_its_log(spark, scratch_dir):
+    first = spark_rows(mirror.run_mirror_bootstrap(spark, data_dir("odd"), scratch_dir))
+    again = mirror.run_mirror_bootstrap(spark, data_dir("odd"), scratch_dir)
+    deltas = spark.read.parquet(os.path.join(data_dir("odd"), "account_deltas.parquet"))
+    expected = spark_rows(mirror.mirror_bootstrap(deltas))
+    assert sorted(map(str, first)) == sorted(map(str, spark_rows(again))) == sorted(map(str, expected))
+    log = spark.read.parquet(os.path.join(scratch_dir, "mirror_csv", "delta_log")).collect()
+    assert [r["rows_applied"] for r in log] == [len(expected)]
+
+
 def test_posting_extremes_are_saved_as_a_file_of_the_given_name(spark, scratch_dir):
     from ledgerflow.plans.postings import run_posting_extremes
     for _ in range(2):
