@@ -7,8 +7,8 @@ itself and summed per pair, so long documents never meet whole.
 
 Candidates share one of the first shingles of the order.  Two sets of
 similarity s have none of their first n in common with a chance of
-(1 - s)^n: once in 10^9 pairs for the 16 that are used; shorter sets use as many
-as the threshold demands, which leaves no chance.
+(1 - s)^n: once in 10^28 pairs for the 48 that are used and three quarters;
+shorter sets use as many as the threshold demands, which leaves no chance.
 
 Large groups of copies are never paired off: equal sets count once, and each
 document is first compared with one partner alone, the document that holds the
@@ -33,8 +33,6 @@ from ledgerflow.llm.words import Words, by_slices, mix, sequence_hashes
 from ledgerflow.sources.tables import read_table
 
 FIRST = 48          # shingles of a set that are looked up
-COMMON = 64         # documents above which a shingle comes after all rarer ones
-ENOUGH = 16         # shared shingles, rarest kind first, under which a text meets others
 TELLING = 40        # shingles looked up from which a quarter must be shared: chance decides otherwise once in 10^11
 FRAGMENT_BITS = 3
 SKETCH_BITS = 1024
@@ -130,16 +128,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     alike = stored(sets.filter("n > 0").groupBy(*same).agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("first").alias("first")), "different-sets")
 
-    entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.posexplode("first").alias("place", "shingle"))
+    entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.explode("first").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("held_by")).filter("held_by > 1")
     entries = stored(entries.join(lists, "shingle"), "shingle-entries")
     # a text that shares few of its looked-up shingles with anyone has no partner
     own = Window.partitionBy("doc_id")
     needed = F.when(F.col("n_first") >= TELLING, F.floor(F.col("n_first") / 4)).otherwise(1)
     entries = stored(entries.withColumns({"n_shared": F.count("*").over(own),
-                                          "weight": F.sum(F.floor(1000 * F.log2("held_by"))).over(own),
-                                          "rank": F.row_number().over(own.orderBy(F.col("held_by") > COMMON, "place"))})
-                     .filter((F.col("n_shared") >= needed) & (F.col("rank") <= ENOUGH))
+                                          "weight": F.sum(F.floor(1000 * F.log2("held_by"))).over(own)})
+                     .filter(F.col("n_shared") >= needed)
                      .join(alike.select("doc_id", "sketch"), "doc_id")
                      .select("doc_id", "n", "shingle", "weight", "sketch"), "shared-entries")
 

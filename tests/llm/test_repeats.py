@@ -101,6 +101,20 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_that_quote_rarer_passages_stay_in_their_group(spark):
+    copied = [f"w{k}" for k in range(147)]
+    texts = {i: " ".join(copied[:-1] + [f"end{i}"] if i else copied) for i in range(80)}
+    chosen = (992, 1232, 1808, 1829, 2646, 3033, 3114, 3751)  # passages with many shingles early in the hash order
+    for i in chosen:
+        quoted = [f"q{i}x{k}" for k in range(47)]
+        texts[i] = " ".join(copied + quoted)
+        texts[10_000 + i] = " ".join(quoted + [f"o{i}x{k}" for k in range(140)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == linked_plainly(texts)
+    assert all(found[i][1] == 0 for i in (*range(80), *chosen))
+
+
 def test_whole_table_equals_brute_force(spark):
     folder = data_dir("sf0.01")
     texts = texts_of(folder, spark)
