@@ -7,6 +7,7 @@ carries it if its own numbers hold that sequence in order and without a gap.
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,27 +44,40 @@ NOTICES = [
 _END = r"[.!?:](?=\s|$)|\n\s*\n"
 
 
+def _known_sentences(notice: list[str]) -> list[str]:
+    """A notice's sentences, normalised as those of texts are."""
+    parts = (re.sub("[^a-z0-9]+", " ", part.lower()).strip() for part in notice)
+    known = [part for part in parts if part]
+    if not known:
+        raise ValueError(f"no letters a to z or digits in the notice {notice}")
+    return known
+
+
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    """Words in lower case with one space, or one line break, between them."""
+    words = F.regexp_replace(F.lower(sentence), r"[^a-z0-9\r\n]+", " ")
+    return F.trim(F.regexp_replace(words, r" ?[\r\n][ \r\n]*", "\n"), F.lit(" \n"))
 
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, list[str]]] = NOTICES) -> DataFrame:
     """``doc_id``, ``sentences`` (numbers of the known sentences, in order) and ``licences`` of every document.
 
-    Sentences end at a stop before white space or at an empty line; case,
-    punctuation and line breaks within them don't matter.  Null and empty texts
+    Sentences end at a stop before white space or at an empty line.  A known
+    sentence may also begin or end at a single line break, and run over several
+    lines; case and punctuation within it don't matter.  Null and empty texts
     have neither; repeated rows are scanned each for itself; an empty table
     gives no rows; other columns are ignored.
     """
     numbers: dict[str, int] = {}
-    paths = [(name, ",".join(str(numbers.setdefault(s, len(numbers) + 1)) for s in sentences)) for name, sentences in notices]
-    known = F.create_map(*chain.from_iterable((_normalised(F.lit(s)), F.lit(n)) for s, n in numbers.items()))
-    longest = 2 * max(map(len, numbers))
+    paths = [(name, ",".join(str(numbers.setdefault(s, len(numbers) + 1)) for s in _known_sentences(notice))) for name, notice in notices]
+    known = F.create_map(*chain.from_iterable((F.lit(s), F.lit(n)) for s, n in numbers.items()))
+    # whole lines that hold a known sentence, the longest one if several begin there
+    lines = "(?m)^(?:" + "|".join(s.replace(" ", "[ \n]") for s in sorted(numbers, key=len, reverse=True)) + ")$"
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f",{path},").alias("path")) for name, path in paths))
-    # only sentences that a notice could hold are normalised
     parts = F.filter(F.split(F.coalesce(F.col("text"), F.lit("")), _END),
-                     lambda s: (F.length(s) <= longest) & F.lower(s).rlike("licen|permission|reserved|software"))
-    found = F.filter(F.transform(parts, lambda s: F.try_element_at(known, _normalised(s))), lambda n: n.isNotNull())
+                     lambda s: F.lower(s).rlike("licen|permission|reserved|software"))
+    held = F.flatten(F.transform(parts, lambda s: F.regexp_extract_all(_normalised(s), F.lit(lines), F.lit(0))))
+    found = F.transform(held, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
     path = F.concat(F.lit(","), F.array_join(F.col("sentences").cast("array<string>"), ","), F.lit(","))
     matched = F.filter(rules, lambda r: F.contains(path, r["path"]))
     return (docs.select("doc_id", found.alias("sentences"))

@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +88,20 @@ def test_notices_need_their_sentences_in_order(spark):
     assert licences.licence_notices(docs.limit(0)).count() == 0
 
 
+def test_notices_on_their_own_lines_are_found(spark):
+    notice = "Released under the MIT License"
+    texts = ["a title\n" + notice, f"one,\r\n * {notice}\r\nmore words", "| x |\nReleased under\n# the MIT\n License\nmore. End",
+             f"it is {notice}.", f"{notice} or not.", "Released under. The MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r.licences for r in licences.licence_notices(docs).orderBy("doc_id").collect()]
+    assert found == [["MIT"]] * 3 + [[]] * 3
+
+
 def test_every_planted_notice_is_found(spark):
-    folder = data_dir("sf0.01")
-    docs = spark.read.parquet(folder + "/documents.parquet")
-    want = {r.doc_id for r in docs.filter("text like '%under the MIT License.%' or text like '%CC BY-NC 4.0.%'").collect()}
-    found = {r.doc_id for r in licences.run_licence_notices(spark, folder).filter(
-        "array_contains(licences, 'MIT') or array_contains(licences, 'CC-BY-NC-4.0')").collect()}
-    assert found == want and want
+    folder = data_dir("sf0.1")
+    plain = lambda text: " " + " ".join(re.findall("[a-z0-9]+", (text or "").lower())) + " "
+    short = [(name, plain(sentences[0])) for name, sentences in licences.NOTICES if len(sentences) == 1]
+    want = {(r.doc_id, name) for r in spark.read.parquet(folder + "/documents.parquet").select("doc_id", "text").collect()
+            for text in [plain(r.text)] for name, sentence in short if sentence in text}
+    found = {(r.doc_id, name) for r in licences.run_licence_notices(spark, folder).collect() for name in r.licences}
+    assert found == want and len(want) > 300
