@@ -45,8 +45,8 @@ _END = r"[.!?:](?=\s|$)|\n\s*\n"
 
 
 def _known_sentences(notice: list[str]) -> list[str]:
-    """A notice's sentences, normalised as those of texts are."""
-    parts = (re.sub("[^a-z0-9]+", " ", part.lower()).strip() for part in notice)
+    """A notice's sentences, cut and normalised as those of texts are."""
+    parts = (re.sub("[^a-z0-9]+", " ", part.lower()).strip() for sentence in notice for part in re.split(_END, sentence))
     known = [part for part in parts if part]
     if not known:
         raise ValueError(f"no letters a to z or digits in the notice {notice}")
@@ -74,8 +74,7 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, list[str]]] = NOTI
     # whole lines that hold a known sentence, the longest one if several begin there
     lines = "(?m)^(?:" + "|".join(s.replace(" ", "[ \n]") for s in sorted(numbers, key=len, reverse=True)) + ")$"
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f",{path},").alias("path")) for name, path in paths))
-    parts = F.filter(F.split(F.coalesce(F.col("text"), F.lit("")), _END),
-                     lambda s: F.lower(s).rlike("licen|permission|reserved|software"))
+    parts = F.split(F.coalesce(F.col("text"), F.lit("")), _END)
     held = F.flatten(F.transform(parts, lambda s: F.regexp_extract_all(_normalised(s), F.lit(lines), F.lit(0))))
     found = F.transform(held, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
     path = F.concat(F.lit(","), F.array_join(F.col("sentences").cast("array<string>"), ","), F.lit(","))

@@ -88,6 +88,14 @@ def test_notices_need_their_sentences_in_order(spark):
     assert licences.licence_notices(docs.limit(0)).count() == 0
 
 
+def test_every_known_notice_finds_its_own_text(spark):
+    own = [("BSD", ["Redistribution and use in source and binary forms: are permitted"])]
+    for notices in (licences.NOTICES, own):
+        docs = spark.createDataFrame([(i, ". ".join(sentences) + ".") for i, (_, sentences) in enumerate(notices)], "doc_id int, text string")
+        found = {r.doc_id: r.licences for r in licences.licence_notices(docs, notices).collect()}
+        assert all(name in found[i] for i, (name, _) in enumerate(notices))
+
+
 def test_notices_on_their_own_lines_are_found(spark):
     notice = "Released under the MIT License"
     texts = ["a title\n" + notice, f"one,\r\n * {notice}\r\nmore words", "| x |\nReleased under\n# the MIT\n License\nmore. End",
