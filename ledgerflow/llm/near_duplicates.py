@@ -183,9 +183,15 @@ def _pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group, with all its columns."""
-    kept = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    """The document with the smallest ``doc_id`` of each group, with all its columns.
+
+    Of rows that repeat both ``doc_id`` and text one stays.  Rows without a
+    ``doc_id`` belong to no group and all stay.
+    """
+    named = docs.filter("doc_id is not null")
+    kept = near_duplicate_groups(named).filter("doc_id = component_id").select("doc_id").distinct()
+    return (named.join(kept, named["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+            .union(docs.filter("doc_id is null")))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,6 +101,14 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_leave_one_and_rows_without_id_stay(spark):
+    rows = [(1, "one text of six words here"), (1, "one text of six words here"), (2, "one text of six words here"),
+            (None, "one text of six words here"), (None, "another"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
+
+
 def test_copies_that_quote_rarer_passages_stay_in_their_group(spark):
     copied = [f"w{k}" for k in range(147)]
     texts = {i: " ".join(copied[:-1] + [f"end{i}"] if i else copied) for i in range(80)}
