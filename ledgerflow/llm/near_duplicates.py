@@ -9,161 +9,67 @@ Candidates share one of the first shingles of the order.  Two sets of
 similarity s have none of their first n in common with a chance of
 (1 - s)^n: once in 10^28 pairs for the 48 that are used and three quarters;
 shorter sets use as many as the threshold demands, which leaves no chance.
+``exact=True`` uses as many for every set.
 
-Large groups of copies are never paired off: equal sets count once, and each
-document is first compared with one partner alone, the document that holds the
-most widely shared shingles around it, which is the one that the others were
-copied from or close to it.  Further candidates count only while they lie in
-different groups, and each document's first one is compared before the others.
-Sketches of 1,024 bits a set rule out most pairs that are not similar enough.
+Equal sets count once, and large groups of copies are never paired off (see
+``posting_lists``).  Sketches of 1,024 bits a set rule out most pairs that are
+not similar enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.posting_lists import linked_groups, posted
+from ledgerflow.llm.shingles import (
+    SKETCH, SUMMARY, SUMMARY_TYPE, lists_of, may_be_similar, shingle_fragments, shingle_sets, similar_pairs, summary_columns)
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import Words, by_slices, mix, sequence_hashes
+from ledgerflow.llm.words import by_slices
 from ledgerflow.sources.tables import read_table
 
 FIRST = 48          # shingles of a set that are looked up
 TELLING = 40        # shingles looked up from which a quarter must be shared: chance decides otherwise once in 10^11
-FRAGMENT_BITS = 3
-SKETCH_BITS = 1024
-
-
-def _shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Each text's sorted distinct shingles; a shorter text is one shingle, one without words has none."""
-    words = Words(texts, lower=True)
-    hashes = words.hashes()
-    runs = sequence_hashes(hashes, size)
-    for begin, end in zip(words.bounds[:-1], words.bounds[1:]):
-        if end - begin >= size:
-            yield np.unique(runs[begin:end - size + 1])
-        elif end > begin:
-            yield mix(sequence_hashes(hashes[begin:end], int(end - begin)) + np.uint64(end - begin))
-        else:
-            yield np.zeros(0, np.uint64)
-
-
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-    flat = np.concatenate([part.view(np.int64) for part in parts] or [np.zeros(0, np.int64)])
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-
-
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether the shingles under each of 1,024 hash values are odd in number."""
-    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sizes and sketches of a pair leave the similarity possible; no similar pair fails.
-
-    Sketches differ in one bit at most for each shingle that only one of the sets holds.
-    """
-    differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
-    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
-
-
-def shingle_summary(text: Column, size: int, percent: int) -> Column:
-    """``n`` shingles, two marks that equal sets share, a sketch, and the first shingles of the global order."""
+def _first_shingles(text: Column, size: int, percent: int, most: int | None) -> Column:
+    """A set's summary and, as ``keys``, its first shingles in the global order."""
     def build(texts: pa.Array) -> pa.StructArray:
-        sets = list(_shingles(texts, size))
+        sets = list(shingle_sets(texts, size))
         n = np.array([len(s) for s in sets], np.int64)
-        needed = np.minimum(n - -(-percent * n // 100) + 1, FIRST)
-        marks = [np.array([f(s) for s in sets], np.uint64).view(np.int64)
-                 for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
-        return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(marks[0]), pa.array(marks[1]), _lists([_sketch(s) for s in sets]),
-             _lists([s[:k] for s, k in zip(sets, needed)])],
-            ["n", "mark", "second_mark", "sketch", "first"])
-
-    return by_slices(build, "n long, mark long, second_mark long, sketch array<long>, first array<long>", text)
-
+        needed = n - -(-percent * n // 100) + 1
+        if most:
+            needed = np.minimum(needed, most)
+        return pa.StructArray.from_arrays([*summary_columns(sets), lists_of([s[:k] for s, k in zip(sets, needed)])],
+                                          [*SUMMARY, "keys"])
 
-def shingle_fragments(text: Column, size: int) -> Column:
-    """A text's shingles, cut into the fragments of the global order."""
-    def build(texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for shingles in _shingles(texts, size):
-            cuts = np.searchsorted(shingles >> np.uint64(64 - FRAGMENT_BITS), np.arange(1, 1 << FRAGMENT_BITS))
-            parts += np.split(shingles, cuts)
-        ends = np.arange(len(texts) + 1, dtype=np.int32) << FRAGMENT_BITS
-        return pa.ListArray.from_arrays(pa.array(ends), _lists(parts))
+    return by_slices(build, f"{SUMMARY_TYPE}, keys array<long>", text)
 
-    return by_slices(build, "array<array<long>>", text)
 
+def groups_of_sets(docs: DataFrame, summary: Column, least_shared: Column, size: int, percent: int,
+                   may_link: Column | None = None, *extra: str) -> DataFrame:
+    """Group documents whose shingle sets link, through the ``keys`` of their summaries.
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough, by overlaps summed over fragments."""
-    left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("left"), F.col("n").alias("n_a"))
-    right = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("right"), F.col("n").alias("n_b"))
-    partial = (pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("shared")))
-    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-    return total.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
-
-
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
-    """Group documents that link, directly or through others.
-
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` of the group.  Null texts and texts without words have no
-    shingles and stay alone; rows of one text link; an empty table gives no
-    rows; other columns are ignored.
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``.  ``extra`` columns
+    of the summary are there for ``may_link``, which can rule out more pairs
+    than sizes and sketches do.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(texts.select("doc_id", shingle_summary(F.col("text"), size, percent).alias("s"))
-                  .select("doc_id", "s.*"), "shingle-sets")
+    sets = stored(texts.select("doc_id", summary.alias("s")).select("doc_id", "s.*"), "shingle-sets")
     same = ["n", "mark", "second_mark"]
     alike = stored(sets.filter("n > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("first").alias("first")), "different-sets")
-
-    entries = alike.select("doc_id", "n", F.size("first").alias("n_first"), F.explode("first").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("held_by")).filter("held_by > 1")
-    entries = stored(entries.join(lists, "shingle"), "shingle-entries")
-    # a text that shares few of its looked-up shingles with anyone has no partner
-    own = Window.partitionBy("doc_id")
-    needed = F.when(F.col("n_first") >= TELLING, F.floor(F.col("n_first") / 4)).otherwise(1)
-    entries = stored(entries.withColumns({"n_shared": F.count("*").over(own),
-                                          "weight": F.sum(F.floor(1000 * F.log2("held_by"))).over(own)})
-                     .filter(F.col("n_shared") >= needed)
-                     .join(alike.select("doc_id", "sketch"), "doc_id")
-                     .select("doc_id", "n", "shingle", "weight", "sketch"), "shared-entries")
-
-    centres = entries.groupBy("shingle").agg(F.max(F.struct("weight", "doc_id", "n", "sketch")).alias("c"))
-    central = stored(
-        entries.join(centres, "shingle")
-        .select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"),
-                F.col("c.doc_id").alias("b"), F.col("c.n").alias("n_b"), F.col("c.sketch").alias("sketch_b"), F.col("c.weight").alias("weight_b"))
-        .filter((F.col("a") != F.col("b")) & _may_link(percent))
-        .groupBy("a").agg(F.max_by("b", F.struct("weight_b", "b")).alias("b")), "pairs")
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in (*SKETCH, "keys", *extra))), "different-sets")
+
+    keyed = alike.select("doc_id", "n", *SKETCH, "keys", *extra)
+    entries = posted(keyed, least_shared)
     sizes = entries.groupBy("doc_id").agg(F.first("n").alias("n"))
-    fragments = stored(texts.join(sizes, "doc_id").groupBy("doc_id", "n").agg(F.first("text").alias("text"))
-                       .select("doc_id", "n", F.posexplode(shingle_fragments(F.col("text"), size)).alias("fragment", "shingles")),
-                       "fragments")
-    links = stored(_linked(central, fragments, percent), "links")
-    grouped = (entries.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-    pairs = stored(_pairs(grouped, percent).distinct(), "pairs")
-    first = pairs.groupBy("a").agg(F.min("b").alias("b"))
-    links = stored(links.union(_linked(first, fragments, percent)), "links")
-
-    groups = connected_components(links)
-    for end in "ab":
-        pairs = (pairs.join(groups.toDF(end, f"component_{end}"), end, "left")
-                 .withColumn(f"component_{end}", F.coalesce(f"component_{end}", end)))
-    pairs = pairs.filter("component_a != component_b").join(first, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(pairs, fragments, percent)))
+    # of rows that repeat a doc_id with other texts, the one that gave the set is taken
+    chosen = texts.join(sizes, "doc_id").groupBy("doc_id", "n").agg(F.min("text").alias("text"))
+    fragments = stored(shingle_fragments(chosen, size), "fragments")
+    possible = may_be_similar(percent) if may_link is None else may_be_similar(percent) & may_link
+    groups = linked_groups(entries, possible, lambda pairs: similar_pairs(pairs, fragments, percent))
 
     alike = alike.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
@@ -171,15 +77,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` > ``b`` of documents under one shingle that lie in different groups and may be similar enough."""
-    def side(name: str) -> DataFrame:
-        return entries.select("shingle", F.col("doc_id").alias(name), *[
-            F.col(column).alias(f"{column}_{name}") for column in ("n", "component", "sketch")])
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, exact: bool = False) -> DataFrame:
+    """Group documents that link, directly or through others.
 
-    return side("a").join(side("b"), "shingle").filter(
-        (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b"))
-        & _may_link(percent)).select("a", "b")
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    ``doc_id`` of the group.  Null texts and texts without words have no
+    shingles and stay alone; rows of one text link; an empty table gives no
+    rows; other columns are ignored.  ``exact`` leaves nothing to chance and
+    looks up a quarter of all shingles for it.  A ``doc_id`` must not stand for
+    different texts.
+    """
+    needed = F.when(F.col("n_keys") >= TELLING, F.floor(F.col("n_keys") / 4)).otherwise(1) if not exact else F.lit(1)
+    return groups_of_sets(docs, _first_shingles(F.col("text"), size, percent, None if exact else FIRST), needed, size, percent)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from ledgerflow.llm import near_duplicates, repeated_passages
+from ledgerflow.llm import minhash, near_duplicates, repeated_passages
 from ledgerflow.llm.fm_index import FMIndex
 from tests.helpers import data_dir
 
@@ -27,16 +27,16 @@ def removed_plainly(texts, window):
     return out
 
 
-def linked_plainly(texts):
+def linked_plainly(texts, size=5, percent=75):
     sets, group = {}, {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
-        sets[i] = {tuple(words[k:k + 5]) for k in range(len(words) - 4)} or ({tuple(words)} if words else set())
+        sets[i] = {tuple(words[k:k + size]) for k in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
         group[i] = i
     ids = sorted(texts)
     for a in ids:
         for b in ids:
-            if a < b and sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in texts}
@@ -89,10 +89,28 @@ def test_removed_words_equal_brute_force(spark, monkeypatch, crowded, shard):
     assert repeated_passages.without_repeated_passages(docs.limit(0), 10).count() == 0
 
 
-def test_groups_equal_brute_force(spark):
+def test_signature_groups_equal_brute_force(spark):
+    texts = odd_texts()
+    docs = spark.createDataFrame([(i, t, 0, 1) for i, t in texts.items()], "doc_id long, text string, n long, keys int")
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash.minhash_groups(docs).collect()}
+    assert found == {i: (n, group, i == group) for i, (n, group) in linked_plainly(texts, 3, 85).items()}
+    assert minhash.minhash_groups(docs.limit(0)).count() == 0
+
+
+def test_signatures_agree_as_often_as_sets_are_similar():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 2**64, 900, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, rng.integers(0, 2**64, 50, dtype=np.uint64)])) for _ in range(40)]
+    values = minhash.signatures(sets)
+    agree = np.mean([(a == b).mean() for k, a in enumerate(values) for b in values[:k]])
+    assert abs(agree - 0.9) < 0.02
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_groups_equal_brute_force(spark, exact):
     texts = odd_texts()
     docs = spark.createDataFrame([(i, t, 0, 1) for i, t in texts.items()], "doc_id long, text string, n long, shingle int")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, exact=exact).collect()}
     want = linked_plainly(texts)
     assert found == want
     kept = near_duplicates.keep_one_of_each_group(docs)
