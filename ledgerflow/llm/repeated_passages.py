@@ -2,11 +2,14 @@
 
 A window is a run of consecutive words.  Each window is represented by its
 anchor, the smallest hash among its shorter runs, so equal windows have equal
-anchors and neighbouring windows mostly share one.  Only spans whose anchor
-occurs in several documents go on.  They are dealt into shards by anchor; each
-shard builds a compressed index of its spans and searches the documents' spans
-in it, and the smallest document of each match decides.  An anchor with too
-many spans for one index has its windows counted by their hashes instead.
+anchors and neighbouring windows mostly share one.  Only spans of windows whose
+anchor occurs in several documents go on.
+
+A span that an earlier document holds as a whole is covered as a whole.  The
+different spans that are left are dealt into shards by anchor; each shard
+builds a compressed index of its spans and searches them all in it, and the
+smallest document of each match decides.  Spans of an anchor that very many
+share are first cut by a second anchor and dealt by both.
 """
 
 from __future__ import annotations
@@ -20,15 +23,18 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.fm_index import FMIndex
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import Words, by_slices, sequence_hashes, text_slices, within_text
+from ledgerflow.llm.words import Words, by_slices, mix, run_hashes, sequence_hashes, text_slices, within_text
 from ledgerflow.sources.tables import read_table
 
 ANCHOR = 8              # words of an anchor
 LONGEST = 64            # windows of one span
-CROWDED = 1000          # spans of one anchor beyond which windows are counted by hash
+CROWDED = 1000          # different spans of one anchor beyond which a second anchor cuts them
 SHARD_WORDS = 400_000   # words of one index
 
+SPREAD = 64             # parts over which the copies of one span are dealt
+
 _COVERED = "doc_id long, start long, n long"
+_SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,16 +42,26 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _anchors(texts: pa.Array, window: int) -> pa.ListArray:
-    """Per text: spans of consecutive windows under one anchor, by first word and number of windows."""
-    words = Words(texts)
+def _least_runs(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each window of words, the smallest hash among its shorter runs."""
     short = min(ANCHOR, window)
-    least = sequence_hashes(words.hashes(), short)
+    least = sequence_hashes(hashes, short)
     done, width = 1, window - short + 1
     while done < width and len(least):
         step = min(done, width - done)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         done += step
+    return least
+
+
+def _anchors(texts: pa.Array, window: int) -> pa.ListArray:
+    """Per text: spans of consecutive windows under one anchor, by first word and number of windows.
+
+    ``mark`` is a hash of all words of the span.
+    """
+    words = Words(texts)
+    hashes = words.hashes()
+    least = _least_runs(hashes, window)
     at = np.flatnonzero(within_text(words, window))
     least, owner = least[at], words.text_of[at]
     new = np.ones(len(at), bool)
@@ -55,41 +71,54 @@ def _anchors(texts: pa.Array, window: int) -> pa.ListArray:
     new |= (np.arange(len(at)) - begins) % LONGEST == 0
     first = np.flatnonzero(new)
     bounds = np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32)
+    n = np.diff(np.append(first, len(at)))
+    marks = run_hashes(hashes, at[first], at[first] + n + window - 1)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(
-        [pa.array(least[first].view(np.int64)), pa.array(at[first] - words.bounds[owner[first]]),
-         pa.array(np.diff(np.append(first, len(at))))], ["anchor", "start", "n"]))
+        [pa.array(least[first].view(np.int64)), pa.array(at[first] - words.bounds[owner[first]]), pa.array(n),
+         pa.array(marks.view(np.int64))], ["anchor", "start", "n", "mark"]))
 
 
-def _spelled_out(window: int):
-    """Turn documents and their shared spans into the spans' words, or crowded ones into window hashes."""
-    longs = pa.list_(pa.int64())
+def _cut_again(hashes: np.ndarray, begin: np.ndarray, n: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut spans where the second anchor of their windows changes: each piece's span, windows before it, and second anchor."""
+    second = _least_runs(mix(hashes ^ _SECOND), window)
+    ends = np.cumsum(n)
+    span = np.repeat(np.arange(len(n)), n)
+    inner = np.arange(len(span)) - np.repeat(ends - n, n)
+    of_window = second[begin[span] + inner]
+    new = inner == 0
+    new[1:] |= of_window[1:] != of_window[:-1]
+    return span[new], inner[new], of_window[new]
 
+
+def _spelled_out(window: int):
+    """Turn documents and their spans into the spans' words, crowded ones in pieces under a second anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 19):
             words = Words(batch.column("text"))
-            hashes = words.hashes().view(np.int64)
+            hashes = words.hashes()
             spans = batch.column("spans")
             owner = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy()))
             flat = spans.flatten()
             key, start, n, crowded = (flat.field(f).to_numpy(zero_copy_only=False) for f in ("anchor", "start", "n", "crowded"))
-            begin, ids = words.bounds[owner] + start, batch.column("doc_id").to_numpy()[owner]
-            plain = np.flatnonzero(~crowded)
-            sizes = n[plain] + window - 1
+            if crowded.any():
+                full = np.flatnonzero(crowded)
+                span, inner, second = _cut_again(hashes, words.bounds[owner[full]] + start[full], n[full], window)
+                lengths = np.diff(np.append(np.flatnonzero(inner == 0), len(inner)))  # pieces of each span
+                last = np.cumsum(lengths) - 1
+                pieces = np.diff(np.append(inner, 0))
+                pieces[last] = n[full] - inner[last]
+                span = full[span]
+                rest = ~crowded
+                key = np.concatenate([key[rest], mix(key[span].view(np.uint64) ^ second).view(np.int64)])
+                start, n = np.concatenate([start[rest], start[span] + inner]), np.concatenate([n[rest], pieces])
+                owner = np.concatenate([owner[rest], owner[span]])
+            sizes = n + window - 1
             ends = np.concatenate([[0], np.cumsum(sizes)])
-            places = np.repeat(begin[plain] - ends[:-1], sizes) + np.arange(ends[-1])
+            places = np.repeat(words.bounds[owner] + start - ends[:-1], sizes) + np.arange(ends[-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[plain]), pa.array(ids[plain]), pa.array(start[plain]),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[places]))],
+                [pa.array(key), pa.array(batch.column("doc_id").to_numpy()[owner]), pa.array(start),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64)[places]))],
                 ["key", "doc_id", "start", "words"])
-            full = np.flatnonzero(crowded)
-            if len(full):
-                ends = np.concatenate([[0], np.cumsum(n[full])])
-                inner = np.arange(ends[-1]) - np.repeat(ends[:-1], n[full])
-                whole = sequence_hashes(hashes.view(np.uint64), window)[np.repeat(begin[full], n[full]) + inner]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(whole.view(np.int64)), pa.array(np.repeat(ids[full], n[full])),
-                     pa.array(np.repeat(start[full], n[full]) + inner), pa.nulls(len(inner), longs)],
-                    ["key", "doc_id", "start", "words"])
 
     return run
 
@@ -129,24 +158,28 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     stretches of a document may overlap.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    anchors = by_slices(lambda t: _anchors(t, window), "array<struct<anchor: long, start: long, n: long>>", F.col("text"))
+    anchors = by_slices(lambda t: _anchors(t, window), "array<struct<anchor: long, start: long, n: long, mark: long>>", F.col("text"))
     spans = stored(texts.select("doc_id", F.explode(anchors).alias("s")).select("doc_id", "s.*"), "anchors")
-    shared = (spans.groupBy("anchor").agg(F.count("*").alias("spans"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .filter("low < high").select("anchor", (F.col("spans") > CROWDED).alias("crowded")))
-    wanted = spans.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "crowded")).alias("spans"))
+    shared = spans.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    spans = stored(spans.join(shared.select("anchor"), "anchor").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))), "shared-spans")
+
+    kinds = spans.groupBy("anchor", "mark").agg(F.min("doc_id").alias("first"))
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), (F.min("first") < F.max("first")).alias("differ"))
+    # the facts about a span that very many documents hold are copied to parts, over which these are dealt
+    facts = spans.select("anchor", "mark", "part").distinct().join(kinds.join(anchors, "anchor"), ["anchor", "mark"])
+    spans = stored(spans.join(facts, ["anchor", "mark", "part"])
+                   .select("doc_id", "anchor", "start", "n", "first", "differ", (F.col("kinds") > CROWDED).alias("crowded")), "judged-spans")
+    copies = spans.filter("doc_id > first").select("doc_id", "start", (F.col("n") + window - 1).alias("n"))
+
+    wanted = (spans.filter("doc_id = first and differ").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "start", "n", "crowded")).alias("spans")))
     spelled = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "spans")
                      .mapInArrow(_spelled_out(window), "key long, doc_id long, start long, words array<long>"), "spans")
-
-    plain = spelled.filter("words is not null")
-    total = plain.agg(F.sum(F.size("words"))).first()[0] or 0
+    total = spelled.agg(F.sum(F.size("words"))).first()[0] or 0
     shards = total // SHARD_WORDS + 1
-    indexed = (plain.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
-               .applyInArrow(_covered_in_shard(window), _COVERED))
-    windows = spelled.filter("words is null").select("key", "doc_id", "start")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("earliest"))
-    counted = (windows.join(first, "key").filter("earliest < doc_id")
-               .select("doc_id", "start", F.lit(window).cast("long").alias("n")))
-    return indexed.unionByName(counted)
+    found = (spelled.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
+             .applyInArrow(_covered_in_shard(window), _COVERED))
+    return copies.unionByName(found)
 
 
 def _cut(texts: pa.Array, stretches: pa.Array) -> pa.StructArray:

@@ -105,6 +105,12 @@ class Words:
         return out
 
 
+def run_hashes(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from each ``begin`` up to ``end``, whatever their number."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(hashes)))]) if len(hashes) else np.zeros(1, np.uint64)
+    return mix((sums[end] - sums[begin]) * _powers(_INVERSE, len(hashes) + 1)[begin] + (end - begin).astype(np.uint64))
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive values; entry i begins at value i."""
     if len(hashes) < length:
