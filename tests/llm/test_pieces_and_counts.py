@@ -48,6 +48,27 @@ def test_decoding_restores_every_text(spark):
     assert rows and all(r.restored and r.n_pieces for r in rows)
 
 
+def test_learned_scores_are_log_probabilities_that_shorten_texts(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
+    scores = unigram.learned_scores(docs, PIECES, 100)
+    assert abs(np.exp(np.frombuffer(scores)).sum() - 1) < 1e-9
+    texts = pa.array(r.text for r in docs.select("text").collect())
+    known = {i: s for i, s in enumerate(np.frombuffer(scores))}
+    likelihood = [sum(known[i] for i in model.encode(texts).flatten().to_pylist())
+                  for model in (unigram.unigram_model(PIECES), unigram.unigram_model(PIECES, scores))]
+    assert likelihood[1] > likelihood[0]
+    assert unigram.learned_scores(docs.limit(0), PIECES)
+
+
+def test_words_encode_like_whole_texts():
+    encoder = WordEncoder(PATH)
+    texts = ["The End. the end", "A.B,c;D e!F?? g...h", "IT'S don't. 'Tis", "É É. İI ß.", "x<|ENDOFTEXT|>Y", "a <|endoftext|> B.", "7.5, X9:y", ""]
+    for text in texts + [" ".join(texts)]:
+        want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == want
+        assert encoder.encode(pa.array([text, "more"]))[0].tolist()[:len(want)] == want
+
+
 def test_counts_after_edits_equal_a_new_count(spark):
     encoder, rng = WordEncoder(PATH), random.Random(3)
     plain = lambda text: len(encoder.encode(pa.array([text]))[0])
