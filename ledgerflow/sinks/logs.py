@@ -37,13 +37,10 @@ def now() -> dt.datetime:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:  # the reader raises when the folder is missing
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+    """Whether a folder holds a finished write; works on any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and len(files.listStatus(folder)) > 0
 
 
 def next_record_id(spark: SparkSession, path: str, id_col: str = "record_id") -> int:

@@ -70,6 +70,26 @@ def test_count_and_mirror_streams_over_arrivals(spark, scratch_dir):
     assert log.count() == len(ids)
 
 
+def test_delta_in_two_runs_is_judged_as_a_whole(spark, scratch_dir):
+    # Made-up account rows; the later part of delta 2 contradicts its first part and brings a new key.
+    def rows(*values):
+        return spark.createDataFrame([(d, "x.csv", *(key if c == "account_number" else branch if c == "branch_id" else None for c in MIRROR_COLUMNS))
+                                      for d, key, branch in values], mirror_schema)
+
+    mirror_schema = "delta_id long, file_name string, " + ", ".join(f"{c} string" for c in MIRROR_COLUMNS)
+    parts = [rows((1, "a", "1"), (1, "b", "1")), rows((2, "a", "2"), (2, "c", "2")), rows((3, "b", "3")), rows((2, "a", "9"), (2, "d", "9"))]
+    for merge in (False, True):
+        store = mirror.MirrorStore(spark, os.path.join(scratch_dir, str(merge)))
+        assert [store.apply(part) for part in parts[:3]] == [[1], [2], [3]]
+        if merge:
+            store.merge_changes()
+            assert spark_rows(store.current()) == spark_rows(replay(accepted_rows(parts[0].union(parts[1]).union(parts[2]))))
+        assert store.apply(parts[3]) == []
+        whole = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+        assert spark_rows(store.current()) == spark_rows(replay(accepted_rows(whole)))
+        assert store.log().count() == 3
+
+
 def test_mirror_restart_second_run_is_a_no_op(spark, scratch_dir):
     folder = data_dir("odd")
     first = mirror.run_mirror_restart(spark, folder, warehouse=scratch_dir)
