@@ -22,10 +22,13 @@ def row_hash(df: DataFrame) -> F.Column:
 
 
 def routed_tables(spark: SparkSession, folder: str,
-                  specs: dict[str, TableSpec] = SPECS) -> dict[str, str]:
-    """Table name -> file path for the CSV files of a folder whose stem names a table."""
-    files = list_routed_files(spark, folder).collect()
-    return {r["table_name"]: r["path"] for r in files if r["table_name"] in specs}
+                  specs: dict[str, TableSpec] = SPECS) -> dict[str, list[str]]:
+    """Table name -> paths of the CSV files under a folder whose stem names the table."""
+    tables: dict[str, list[str]] = {}
+    for r in list_routed_files(spark, folder).collect():
+        if r["table_name"] in specs:
+            tables.setdefault(r["table_name"], []).append(r["path"])
+    return tables
 
 
 def csv_readback(spark: SparkSession, variants: dict[str, str],
@@ -34,9 +37,9 @@ def csv_readback(spark: SparkSession, variants: dict[str, str],
     source row ('ok') or not ('diff')."""
     out = None
     for variant, folder in variants.items():
-        for table, path in sorted(routed_tables(spark, folder, specs).items()):
+        for table, paths in sorted(routed_tables(spark, folder, specs).items()):
             spec = specs[table]
-            back = read_csv_positional(spark, path, spec.schema, sep=";", encoding=spec.encoding)
+            back = read_csv_positional(spark, paths, spec.schema, sep=";", encoding=spec.encoding)
             src = sources[table].select(*spec.columns)
             src_hashes = src.select(row_hash(src).alias("row_hash")).distinct().withColumn(
                 "_known", F.lit(True))

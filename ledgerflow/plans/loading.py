@@ -15,6 +15,7 @@ read and reruns of the same extracts change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -142,6 +143,8 @@ class DetailTable:
 def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse: str) -> tuple:
     """Load one extract; returns (summary row, load-log row).
 
+    The quarantine holds what the table's latest load rejected.
+
     The classified rows feed three outputs (summary, quarantine, detail
     table), so they are computed once and kept on the executors for the
     duration of the load; a lost executor only recomputes its share.
@@ -151,7 +154,7 @@ def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse:
     try:
         summary = load_summary(classified, spec.name).collect()[0]
         (classified.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(spec.name))
-         .write.mode("append").parquet(f"{warehouse}/quarantine/{spec.name}"))
+         .write.mode("overwrite").parquet(f"{warehouse}/quarantine/{spec.name}"))
         table = DetailTable(spark, f"{warehouse}/detail", spec)
         table.upsert(classified.where(F.col("reason").isNull()))
     finally:
@@ -162,23 +165,26 @@ def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse:
     return tuple(summary), log_row
 
 
-def run_load_detail_layer(spark: SparkSession, source_dir: str,
-                          warehouse: str | None = None, parallel: int = 6) -> DataFrame:
-    """Load the six extracts; one summary row per table.
+def load_all(spark: SparkSession, warehouse: str, load: Callable[[TableSpec], tuple[tuple, tuple]],
+             summary_schema: T.StructType, parallel: int = 6) -> DataFrame:
+    """Load the six extracts and log it; one summary row per table.
 
     The tables are independent, so up to ``parallel`` loads run as
     concurrent Spark jobs (each writes only its own quarantine and detail
     folders).  The load log is appended once, after all loads finished.
     """
-    wh = warehouse or source_warehouse(spark, source_dir)
-
-    def load(spec: TableSpec) -> tuple:
-        return load_extract(spark, read_extract(spark, source_dir, spec), spec, wh)
-
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(load, EXTRACTS))
-    append_rows(spark, f"{wh}/insert_log", [log for _, log in results], LOAD_LOG_SCHEMA)
-    return literal_rows(spark, [summary for summary, _ in results], SUMMARY_SCHEMA)
+    append_rows(spark, f"{warehouse}/insert_log", [log for _, log in results], LOAD_LOG_SCHEMA)
+    return literal_rows(spark, [summary for summary, _ in results], summary_schema)
+
+
+def run_load_detail_layer(spark: SparkSession, source_dir: str,
+                          warehouse: str | None = None, parallel: int = 6) -> DataFrame:
+    """Load the six extracts of a folder of Parquet tables."""
+    wh = warehouse or source_warehouse(spark, source_dir)
+    return load_all(spark, wh, lambda spec: load_extract(spark, read_extract(spark, source_dir, spec), spec, wh),
+                    SUMMARY_SCHEMA, parallel)
 
 
 def constraint_violations(df: DataFrame, spec: TableSpec, rates: DataFrame | None = None) -> DataFrame:

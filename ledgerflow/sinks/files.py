@@ -34,7 +34,7 @@ def plain_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, folder: str, sep: str = ";", header: bool = True,
               single_file: bool = False, mode: str = "overwrite",
-              encoding: str = "UTF-8") -> None:
+              encoding: str = "UTF-8", line_end: str = "\n") -> None:
     """Write ``df`` as CSV files in ``folder``; NULL and empty text are empty fields.
 
     Values are written as plain text (see ``plain_text``); leading and
@@ -45,7 +45,7 @@ def write_csv(df: DataFrame, folder: str, sep: str = ";", header: bool = True,
     if single_file:
         out = out.coalesce(1)
     (out.write.mode(mode).option("sep", sep).option("header", header)
-     .option("encoding", encoding).option("nullValue", "").option("emptyValue", "")
+     .option("encoding", encoding).option("lineSep", line_end).option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
 

@@ -3,8 +3,9 @@
 * ``read_csv_text``       header row as names, every column as text
 * ``read_csv_positional`` header row skipped, columns named by position from
                           a declared schema and cast to its types
-* ``read_routed_csv``     a folder of ``<table>.csv`` files, each routed to
-                          its table by file stem, with a per-table encoding
+* ``read_csv_checked``    the same, and which fields of a line are unreadable
+* ``list_routed_files``   a folder's ``<table>.csv`` files with the table that
+                          each one's stem names
 
 Spark's CSV reader accepts CR, LF and CRLF line ends when ``lineSep`` is
 left unset, and decodes cp866 once legacy Java charsets are allowed.
@@ -43,9 +44,9 @@ def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
 
 
-def cast_to_schema(df: DataFrame, schema: T.StructType,
-                   date_pattern: str = "yyyy-MM-dd") -> DataFrame:
-    """Cast text columns to a declared schema; unparsable values become NULL."""
+def cast_to_schema(df: DataFrame, schema: T.StructType, date_pattern: str = "yyyy-MM-dd",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast text columns to a declared schema, next to those to ``keep``; unparsable values become NULL."""
     cols = []
     for field in schema:
         c = F.col(field.name)
@@ -55,10 +56,10 @@ def cast_to_schema(df: DataFrame, schema: T.StructType,
             cols.append(F.try_to_date(c, date_pattern).alias(field.name))
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
+def read_csv_positional(spark: SparkSession, path: str | list[str], schema: T.StructType,
                         sep: str = ";", encoding: str = "UTF-8",
                         date_pattern: str = "yyyy-MM-dd") -> DataFrame:
     """Skip the header row, name columns by position, cast to ``schema``."""
@@ -69,31 +70,30 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
     return cast_to_schema(raw, schema, date_pattern)
 
 
+def read_csv_checked(spark: SparkSession, paths: list[str], schema: T.StructType, sep: str = ";",
+                     encoding: str = "UTF-8", date_pattern: str = "yyyy-MM-dd") -> DataFrame:
+    """Read by position and tell which fields could not be read.
+
+    Besides the typed columns, each line has its ``file``, its ``line`` (the
+    fields as JSON text) and ``unreadable``: the names of the columns whose
+    field holds something other than a value of the declared type, or empty text.
+    """
+    allow_charset(spark, encoding)
+    raw = (spark.read.schema(text_schema(schema)).option("header", True).option("enforceSchema", True)
+           .option("sep", sep).option("encoding", encoding).csv(paths))
+    names = schema.fieldNames()
+    rows = raw.select(F.struct(*names).alias("raw"), F.col("_metadata.file_path").alias("file"))
+    rows = cast_to_schema(rows.select("raw.*", "raw", "file"), schema, date_pattern, keep=("raw", "file"))
+    bad = F.concat_ws(", ", *(F.when(F.col(f"raw.{c}").isNotNull() & F.col(c).isNull(), F.lit(c)) for c in names))
+    return rows.select(*names, "file", F.to_json("raw").alias("line"), bad.alias("unreadable"))
+
+
 def list_routed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Paths of the CSV files in a folder with the table each one feeds.
 
     Only file metadata is read (``binaryFile`` with the content column
     pruned), so listing stays cheap for large files.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
              .load(folder).select("path"))
     return files.select("path", file_stem("path").alias("table_name"))
-
-
-def read_routed_csv(spark: SparkSession, folder: str,
-                    schemas: dict[str, T.StructType],
-                    encodings: dict[str, str] | None = None,
-                    sep: str = ";", date_pattern: str = "yyyy-MM-dd") -> dict[str, DataFrame]:
-    """Read ``<folder>/<table>.csv`` for every table with a declared schema.
-
-    Each file goes to the table named by its stem and is decoded with the
-    encoding set for that table (UTF-8 unless stated).
-    """
-    encodings = encodings or {}
-    out = {}
-    for table, schema in schemas.items():
-        path = f"{folder.rstrip('/')}/{table}.csv"
-        out[table] = read_csv_positional(
-            spark, path, schema, sep=sep,
-            encoding=encodings.get(table, "UTF-8"), date_pattern=date_pattern)
-    return out

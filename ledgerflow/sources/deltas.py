@@ -51,3 +51,18 @@ def read_delta_stream(spark: SparkSession, root: str, columns: list[str], sep: s
            .option("sep", sep).option("encoding", encoding)
            .csv(f"{root.rstrip('/')}/{DELTA_GLOB}"))
     return _tag(raw, columns)
+
+
+def list_delta_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``delta_id`` and ``file_name`` of every delta file; the files are not opened."""
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{DELTA_GLOB}").select("path")
+    return files.select("path", F.regexp_extract("path", r"/([0-9]+)/[^/]*$", 1).cast("long").alias("delta_id"),
+                        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
+
+
+def read_delta_files(spark: SparkSession, paths: list[str], columns: list[str], sep: str = ";",
+                     encoding: str = "UTF-8") -> DataFrame:
+    """The rows of some delta files, whatever their line ends; ``columns`` names the fields in order."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return _tag(spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+                .option("sep", sep).option("encoding", encoding).csv(paths), columns)
