@@ -262,6 +262,21 @@ def run_form101_months(spark: SparkSession, source_dir: str, report_dates=QUARTE
                          "turn_deb_total", "turn_cre_total", "balance_out_total")
 
 
+def in_thousands(report: DataFrame) -> DataFrame:
+    """Fill the rounded columns: each value in whole thousands, halves away from zero.
+
+    Every column is rounded once, from its own value, so rounded parts need
+    not add up to their rounded total.
+    """
+    return report.withColumns({
+        f"r_{c}": F.round(F.col(c) / F.lit(1000), 0).cast(REPORT_SCHEMA[f"r_{c}"].dataType) for c in VALUE_COLUMNS})
+
+
+def run_form101_rounded(spark: SparkSession, source_dir: str, report_dates=QUARTER_DATES) -> DataFrame:
+    """Form 101 of several months with its rounded columns filled."""
+    return in_thousands(form101(*_inputs(spark, source_dir), report_dates=report_dates)).select(*REPORT_COLUMNS)
+
+
 def form101_checks(report: DataFrame) -> DataFrame:
     """The report's identities per row, compared exactly.
 
@@ -399,3 +414,8 @@ SELECT chapter, ledger_account, characteristic,
   END AS roll_ok
 FROM ({FORM101_SQL})"""
 
+# Reference SQL of the rounded reports; a product with 0.001 stays exact where a quotient would not.
+FORM101_ROUNDED_SQL = "\nUNION ALL\n".join(
+    "SELECT * REPLACE (" + ", ".join(
+        f"CAST(round({c} * CAST(0.001 AS DECIMAL(4,3)), 0) AS DECIMAL(23,8)) AS r_{c}" for c in VALUE_COLUMNS)
+    + f") FROM ({form101_sql(d)})" for d in QUARTER_DATES)

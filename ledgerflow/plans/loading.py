@@ -275,3 +275,15 @@ def _constraint_sql(spec: TableSpec) -> str:
 # Reference SQL (DuckDB) of the constraint report.
 CONSTRAINT_REPORT_SQL = ("SELECT * FROM (\n" + "\nUNION ALL\n".join(_constraint_sql(s) for s in EXTRACTS)
                          + "\n) WHERE violations > 0")
+
+
+def accepted_sql(spec: TableSpec) -> str:
+    """The rows of an extract that the load keeps, as a CTE named like the extract."""
+    cols = ", ".join(spec.columns)
+    cleaned = cols.replace("pair_account", "regexp_replace(pair_account, '\\.0$', '') AS pair_account")
+    missing = " OR ".join(f"{c} IS NULL" for c in spec.required)
+    longs = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in spec.lengths.items()) or "false"
+    return f"""{spec.name} AS (SELECT {cols} FROM
+  (SELECT *, count(*) OVER (PARTITION BY {", ".join(spec.keys)}) AS variants
+   FROM (SELECT DISTINCT {cleaned} FROM main.{spec.name} WHERE NOT ({missing})))
+  WHERE variants = 1 AND NOT ({longs}))"""
