@@ -68,8 +68,8 @@ def form101_rows(ledger: DataFrame, accounts: DataFrame, currencies: DataFrame,
                  dates: list[dt.date], per_account: bool = True) -> DataFrame:
     """Joined report rows before grouping.
 
-    Columns: report_date, chapter, ledger_account, char_type (as stored),
-    currency_code, b (opening balance), r (rate), deb, cre (rouble
+    Columns: report_date, account_rk, chapter, ledger_account, char_type (as
+    stored), currency_code, b (opening balance), r (rate), deb, cre (rouble
     turnover).  With ``per_account`` the month's turnover is summed per
     account first; otherwise every turnover row joins on its own, as the
     literal report does.  Missing values stay NULL here.
@@ -120,7 +120,7 @@ def form101_rows(ledger: DataFrame, accounts: DataFrame, currencies: DataFrame,
             .join(bal, ["opening_date", "account_rk"], "left")
             .join(rt, ["report_date", "currency_rk"], "left")
             .join(tv, ["month_start", "account_rk"], "left"))
-    return rows.select("report_date", "chapter", "ledger_account", "char_type",
+    return rows.select("report_date", "account_rk", "chapter", "ledger_account", "char_type",
                        "currency_code", "b", "r", "deb", "cre")
 
 

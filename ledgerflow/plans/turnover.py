@@ -61,15 +61,15 @@ def is_local(code_col) -> F.Column:
     return F.coalesce(code_col.isin(*LOCAL_CODES), F.lit(False))
 
 
-def daily_leg_sums(postings: DataFrame, first_day, last_day) -> DataFrame:
-    """Per (on_date, account_rk): sums of credit and debit leg amounts.
+def daily_leg_sums(postings: DataFrame, first_day, last_day, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (on_date, account_rk) and ``by`` columns: sums of credit and debit leg amounts.
 
     A side without legs or with only NULL amounts sums to NULL.
     """
     p = postings.where(F.col("oper_date").between(as_date(first_day), as_date(last_day)))
-    legs = posting_legs(distinct_postings(p), keep=["oper_date"])
+    legs = posting_legs(distinct_postings(p), keep=["oper_date", *by])
     amt = amount("amount")
-    return legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(
+    return legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk", *by).agg(
         F.sum(F.when(F.col("leg") == CREDIT, amt)).cast(AMOUNT).alias("credit_sum"),
         F.sum(F.when(F.col("leg") == DEBIT, amt)).cast(AMOUNT).alias("debit_sum"))
 
@@ -85,7 +85,7 @@ def rates_in_period(rates: DataFrame, first_day, last_day) -> DataFrame:
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
                      first_day=PERIOD_START, last_day=PERIOD_END,
-                     literal: bool = False) -> DataFrame:
+                     literal: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Turnover per (on_date, account_rk) for every day of a date range.
 
     A leg counts for each account version valid on its day whose start lies
@@ -93,9 +93,9 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     valid on the day (relational join semantics).  Rouble amounts use the
     rate, or 1 when no rate row matches or the rate is NULL.  With
     ``literal=True`` a missing, NULL or unit rate makes the rouble amount
-    NULL instead.
+    NULL instead.  ``by`` names columns of the postings that split the rows further.
     """
-    daily = daily_leg_sums(postings, first_day, last_day).alias("d")
+    daily = daily_leg_sums(postings, first_day, last_day, by).alias("d")
     versions = distinct_rows(accounts).where((F.col("data_actual_date") <= as_date(last_day))
                               & (F.col("data_actual_end_date") >= as_date(first_day)))
     v = versions.select("account_rk", "currency_rk", "data_actual_date",
@@ -119,10 +119,10 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     else:
         factor = F.coalesce(raw_rate, F.lit(1).cast(RATE))
     terms = with_rate.select(
-        day.alias("on_date"), F.col("d.account_rk").alias("account_rk"),
+        day.alias("on_date"), F.col("d.account_rk").alias("account_rk"), *(F.col(f"d.{c}") for c in by),
         F.col("d.credit_sum").alias("c"), (F.col("d.credit_sum") * factor).alias("c_rub"),
         F.col("d.debit_sum").alias("b"), (F.col("d.debit_sum") * factor).alias("b_rub"))
-    return terms.groupBy("on_date", "account_rk").agg(
+    return terms.groupBy("on_date", "account_rk", *by).agg(
         F.sum("c").cast(REPORT).alias("credit_amount"),
         F.sum("c_rub").cast(REPORT).alias("credit_amount_rub"),
         F.sum("b").cast(REPORT).alias("debet_amount"),
@@ -194,11 +194,11 @@ def leg_factors(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
     with_rate = ok.join(day_rates, ["currency_rk", "on_date"], "left")
     factor = F.when(is_local(F.col("currency_code")), F.lit(1).cast(RATE)).otherwise(F.col("rate"))
     return with_rate.select("on_date", "account_rk", "currency_rk", "currency_code",
-                            factor.alias("factor"))
+                            F.substring("account_number", 1, 5).alias("ledger"), factor.alias("factor"))
 
 
-def postings_in_rub(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Both legs of every distinct posting valued in roubles."""
+def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every distinct posting with both amounts in roubles and the ledger accounts of both sides."""
     p = distinct_postings(postings)
     # One row per active (day, account): usually far smaller than the
     # postings, so it is broadcast after a size check and the hot
@@ -206,20 +206,25 @@ def postings_in_rub(postings: DataFrame, accounts: DataFrame, rates: DataFrame)
     # There are at most two (day, account) pairs per posting line, so a
     # bounded count of raw lines proves the size without a shuffle; above
     # the bound AQE may still broadcast from runtime sizes.
-    factors = leg_factors(p, accounts, rates).select("on_date", "account_rk", "factor")
+    factors = leg_factors(p, accounts, rates).select("on_date", "account_rk", "ledger", "factor")
     factors = broadcast_if_small(factors, DEFAULT_BROADCAST_ROWS // 2, size_of=postings)
     fc = factors.select(F.col("on_date").alias("oper_date"),
                         F.col("account_rk").alias("credit_account_rk"),
-                        F.col("factor").alias("credit_factor"))
+                        F.col("ledger").alias("credit_ledger"), F.col("factor").alias("credit_factor"))
     fd = factors.select(F.col("on_date").alias("oper_date"),
                         F.col("account_rk").alias("debet_account_rk"),
-                        F.col("factor").alias("debit_factor"))
+                        F.col("ledger").alias("debet_ledger"), F.col("factor").alias("debit_factor"))
     out = (p.join(fc, ["oper_date", "credit_account_rk"], "left")
            .join(fd, ["oper_date", "debet_account_rk"], "left"))
-    return out.select(
-        "id", "oper_date", "credit_account_rk", "debet_account_rk",
-        (amount("credit_amount") * F.col("credit_factor")).cast(REPORT).alias("credit_amount_rub"),
-        (amount("debet_amount") * F.col("debit_factor")).cast(REPORT).alias("debet_amount_rub"))
+    return out.withColumns({
+        "credit_amount_rub": (amount("credit_amount") * F.col("credit_factor")).cast(REPORT),
+        "debet_amount_rub": (amount("debet_amount") * F.col("debit_factor")).cast(REPORT)})
+
+
+def postings_in_rub(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Both legs of every distinct posting valued in roubles."""
+    return valued_postings(postings, accounts, rates).select(
+        "id", "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount_rub", "debet_amount_rub")
 
 
 def run_postings_in_rub(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgerflow.plans.form101 import REPORT_TABLE
 from ledgerflow.schemas import LEDGER
 from ledgerflow.sources.csv import read_csv_positional
 from ledgerflow.sources.deltas import read_delta_dirs
-from ledgerflow.streaming import jobs as streams
+from ledgerflow.streaming import jobs as streams, late_postings
 from tests.helpers import assert_same_rows, data_dir, spark_rows
 
 
@@ -313,3 +313,24 @@ def test_balance_queries_push_their_dates_to_the_scan(spark):
     sums = balances.leg_sums(postings, "2018-01-01", "2018-01-31")
     plan = sums._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(oper_date" in plan
+
+
+def test_reported_days_stay_once_their_delay_has_passed(spark, scratch_dir):
+    feed = _table(spark, "posting_arrivals", "sf0.001")
+    accounts, rates = _table(spark, "md_account_d", "sf0.001"), _table(spark, "md_exchange_rate_d", "sf0.001")
+    landing, wh = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "wh")
+    os.makedirs(landing)
+    run = lambda: late_postings.turnover_with_corrections(spark, landing, "feed_*", feed.schema, accounts, rates, wh)
+    reported = "corrected_on is null and on_date < '2018-02-01'"
+    _land(feed.where("arrived_on <= '2018-02-07'"), landing, "feed_1")
+    before = spark_rows(run().where(reported))
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{wh}/reported_turnover/on_date=2018-01-*/*.parquet")}
+    _land(feed.where("arrived_on between '2018-02-07' and '2018-03-20'"), landing, "feed_2")
+    _land(feed.where("arrived_on > '2018-03-20'"), landing, "feed_3")
+    after = run()
+    assert before and spark_rows(after.where(reported)) == before
+    # the last day of January is still open on the day that both files share
+    assert all(os.path.exists(f) and os.stat(f).st_mtime_ns == t for f, t in files.items() if "2018-01-31" not in f)
+    assert_same_rows(after, data_dir("sf0.001"), late_postings.TURNOVER_WITH_CORRECTIONS_SQL)
+    total = after.groupBy("on_date", "account_rk").agg(*(F.sum(c).cast("decimal(23,8)") for c in after.columns[3:]))
+    assert spark_rows(total) == spark_rows(turnover.account_turnover(feed, accounts, rates, "2018-01-01", "2018-12-31"))
