@@ -4,6 +4,9 @@ A document's words are grouped into leaves, and a tree of sums over the leaves'
 token counts is kept with it.  An edit touches the leaves it overlaps and, where
 it reaches a leaf's end, the next one, since words may grow together there.
 Only these leaves are encoded again; the sums above them are updated.
+
+Leaves whose texts an edit joins stay in the tree: the last one holds the joined
+text, the others become empty.  So a tree serves any number of edits.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.llm.encoding import WordEncoder, word_encoder
 from ledgerflow.llm.packing import WORD_TOKENIZER
@@ -22,6 +26,7 @@ from ledgerflow.llm.words import Words, by_slices
 from ledgerflow.sources.tables import read_table
 
 LEAF = 32  # words
+CLOSING_NOTE = "\n\nE-mail addresses in this text are masked."
 _EDITS = "array<struct<begin: long, end: long, text: string>>"
 
 
@@ -34,6 +39,11 @@ def _tree(leaves: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], *levels[::-1]])
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64)))
+
+
 def counted(texts: pa.Array, encoder: WordEncoder) -> pa.StructArray:
     """Each text's leaves (their first bytes) and tree of token counts."""
     words = Words(texts)
@@ -49,13 +59,12 @@ def counted(texts: pa.Array, encoder: WordEncoder) -> pa.StructArray:
         cuts = np.arange(begin, max(end, begin + 1), LEAF)
         leaves.append(np.concatenate([[0], words.starts[cuts[1:]] - base]))
         trees.append(_tree(np.diff(sums[np.append(cuts, end)])))
-    lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in part])]).astype(np.int32),
-                                      pa.array(np.concatenate([*part, np.zeros(0, np.int64)]).astype(np.int64))) for part in (leaves, trees)]
-    return pa.StructArray.from_arrays(lists, ["leaves", "tree"])
+    return pa.StructArray.from_arrays([_lists(leaves), _lists(trees)], ["leaves", "tree"])
 
 
-def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[dict], encoder: WordEncoder) -> tuple[bytes, np.ndarray, int]:
-    """Replace byte ranges that don't overlap; the new text, its tree, and the leaves encoded again."""
+def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[dict],
+                encoder: WordEncoder) -> tuple[bytes, np.ndarray, np.ndarray, int]:
+    """Replace byte ranges that don't overlap; the new text, its leaves and tree, and the leaves encoded again."""
     tree, width = tree.copy(), len(tree) // 2
     pieces, groups, done = [], [], 0
     for edit in sorted(edits, key=lambda e: e["begin"]):
@@ -66,7 +75,7 @@ def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[d
             groups[-1][2].append(edit)
         else:
             groups.append([first, last, [edit]])
-    bounds, touched = np.append(leaves, len(text)), 0
+    bounds, touched, moved = np.append(leaves, len(text)), 0, leaves.copy()
     for first, last, own in groups:
         pieces.append(text[done:bounds[first]])
         at, part = bounds[first], []
@@ -78,12 +87,14 @@ def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[d
         pieces.append(region)
         new = len(encoder.encode(pa.array([region.decode()]))[0])
         for leaf in range(first, last + 1):
-            change, node = (new if leaf == first else 0) - tree[width + leaf], width + leaf
+            change, node = (new if leaf == last else 0) - tree[width + leaf], width + leaf
             while node:
                 tree[node] += change
                 node //= 2
+        moved[first:last + 1] = moved[first]
+        moved[last + 1:] += len(region) - (done - bounds[first])
         touched += last + 1 - first
-    return b"".join([*pieces, text[done:]]), tree, touched
+    return b"".join([*pieces, text[done:]]), moved, tree, touched
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -97,24 +108,39 @@ def recount(counts: DataFrame, tokenizer: str) -> DataFrame:
 
     Takes ``doc_id``, ``text``, ``leaves``, ``tree`` and ``edits``; returns
     ``doc_id``, ``n_edits``, ``tokens_before``, ``tokens_after`` and
-    ``leaves_encoded``.  Null edits count as none; empty tables give no rows.
+    ``leaves_encoded``, and the new ``text``, ``leaves`` and ``tree``, to which
+    further edits can be applied.  Null edits count as none, null texts as
+    empty; empty tables give no rows.  Other columns are kept, unless they have
+    the name of a result.
     """
+    results_type = T.StructType.fromDDL("doc_id long, n_edits long, tokens_before long, tokens_after long, leaves_encoded long, "
+                                        "text string, leaves array<long>, tree array<long>")
+    taken = {*results_type.names, "edits"}
+    others = [f for f in counts.schema if f.name.lower() not in taken]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             trees, leaves, texts, edits = (batch.column(c) for c in ("tree", "leaves", "text", "edits"))
             before = [trees[i].values[1].as_py() for i in range(len(batch))]
             after, touched, n = list(before), [0] * len(batch), [0] * len(batch)
+            results = {}  # of edited rows; the others pass on what they had
             for i in np.flatnonzero(np.asarray(edits.value_lengths().fill_null(0))):
                 own = edits[i].as_py()
-                _, tree, touched[i] = apply_edits((texts[i].as_py() or "").encode(), leaves[i].values.to_numpy(),
-                                                  trees[i].values.to_numpy(), own, encoder)
-                after[i], n[i] = int(tree[1]), len(own)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, before, after, touched))],
-                                             ["doc_id", "n_edits", "tokens_before", "tokens_after", "leaves_encoded"])
-
-    return (counts.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "leaves", "tree", F.col("edits").cast(_EDITS))
-            .mapInArrow(run, "doc_id long, n_edits long, tokens_before long, tokens_after long, leaves_encoded long"))
+                text, moved, tree, touched[i] = apply_edits((texts[i].as_py() or "").encode(), leaves[i].values.to_numpy(),
+                                                            trees[i].values.to_numpy(), own, encoder)
+                after[i], n[i], results[i] = int(tree[1]), len(own), (text.decode(), moved, tree)
+            if results:
+                rows = range(len(batch))
+                texts = pa.array([results[i][0] if i in results else texts[i].as_py() for i in rows], pa.string())
+                leaves, trees = (_lists([results[i][k] if i in results else old[i].values.to_numpy() for i in rows])
+                                 for k, old in ((1, leaves), (2, trees)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, before, after, touched)), texts, leaves, trees,
+                 *batch.columns[5:]], [*results_type.names, *(f.name for f in others)])
+
+    return (counts.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "leaves", "tree", F.col("edits").cast(_EDITS),
+                          *(counts[f"`{f.name}`"] for f in others)).mapInArrow(run, T.StructType([*results_type, *others])))
 
 
 def address_edits(texts: pa.Array) -> pa.ListArray:
@@ -131,8 +157,18 @@ def address_edits(texts: pa.Array) -> pa.ListArray:
 
 
 def run_recount(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Token counts of a folder's documents before and after their e-mail addresses are masked."""
+    """Token counts of a folder's documents as their e-mail addresses are masked and then each text gets a closing note.
+
+    The note is counted on the trees that the masking left.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     counts = count_tokens(docs, tokenizer).select("row.*", "leaves", "tree")
-    return recount(counts.withColumn("edits", by_slices(address_edits, _EDITS, F.col("text"))), tokenizer)
+    masked = recount(counts.withColumn("edits", by_slices(address_edits, _EDITS, F.col("text"))), tokenizer)
+    end = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    note = F.array(F.struct(end.alias("begin"), end.alias("end"), F.lit(CLOSING_NOTE).alias("text")))
+    masked = masked.withColumnsRenamed({"n_edits": "addresses", "tokens_before": "tokens", "tokens_after": "tokens_masked",
+                                        "leaves_encoded": "leaves_masked"})
+    return recount(masked.withColumn("edits", note), tokenizer).select(
+        "doc_id", "addresses", "tokens", "tokens_masked", "leaves_masked", F.col("tokens_after").alias("tokens_noted"),
+        F.col("leaves_encoded").alias("leaves_noted"))

@@ -102,21 +102,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Encode documents, each followed by ``end_id``, and store their ids in ascending ``doc_id`` order.
 
     A null or empty text is stored as the end id alone; rows with one
-    ``doc_id`` are all stored, in any order; an empty table stores no pages.
+    ``doc_id`` are all stored, in any order, those without one first; an empty
+    table stores no pages.
     Pages close once they hold ``page_ids`` ids; a longer document fills a page
     of its own.
     """
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         state = {"page": 0, "start": 0}
 
         def close() -> pa.RecordBatch:
-            doc_ids, lengths, ids = (np.concatenate(x) for x in zip(*held))
+            doc_ids, lengths, ids = zip(*held)
+            lengths, ids = np.concatenate(lengths), np.concatenate(ids)
             held.clear()
             words, blocks, escapes = encode_ids(ids)
             row = {"part": part, "page": state["page"], "start_in_part": state["start"], "n_ids": len(ids),
-                   "doc_ids": doc_ids, "doc_lengths": lengths, "words": words.astype("<u8").tobytes(),
+                   "doc_ids": [i for part in doc_ids for i in part.to_pylist()], "doc_lengths": lengths, "words": words.astype("<u8").tobytes(),
                    "block_words": blocks, "escape_at": escapes, "escape_ids": ids[escapes].astype(np.int64)}
             state["page"] += 1
             state["start"] += len(ids)
@@ -124,7 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         for batch in text_slices(batches, "text", 1 << 19):
             ids, begins = encoder.encode(batch.column("text"), end_id)
-            held.append((batch.column("doc_id").to_numpy(zero_copy_only=False), np.diff(begins), ids))
+            held.append((batch.column("doc_id"), np.diff(begins), ids))
             if sum(len(x[2]) for x in held) >= page_ids:
                 yield close()
         if held:

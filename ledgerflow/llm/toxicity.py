@@ -188,19 +188,20 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40, evidence_needed:
 
 
 def train_on_sample(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_clean: int = 4000,
-                    most_chars: int = 10_000) -> SpanModel:
+                    long_text: int = 10_000) -> SpanModel:
     """Fit a model to a bounded sample of the labelled documents.
 
     At most ``most_toxic`` and ``most_clean`` rows are drawn by a hash of
-    ``doc_id``; those over ``most_chars`` characters are passed over.  Rows
-    without a label or text are not used.
+    ``doc_id``.  Texts over ``long_text`` characters are drawn last, when there
+    are too few shorter ones.  Rows without a label or text are not used.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
-    order = F.xxhash64("doc_id"), F.col("doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
+    known = known.join(texts.select("doc_id", (F.length("text") > long_text).alias("is_long")), "doc_id")
+    order = F.col("is_long"), F.xxhash64("doc_id"), F.col("doc_id")
     drawn = (known.filter("toxic = 1").orderBy(*order).limit(most_toxic)
              .unionAll(known.filter("toxic = 0").orderBy(*order).limit(most_clean)))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    rows = texts.join(F.broadcast(drawn), "doc_id").filter(F.length("text") <= most_chars).collect()
+    rows = texts.join(F.broadcast(drawn.select("doc_id", "toxic").distinct()), "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.toxic))
     return train([r.text for r in rows], [r.toxic for r in rows])
 

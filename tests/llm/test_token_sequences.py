@@ -111,3 +111,10 @@ def test_whole_tables_report_lengths_and_checksums(spark, reference):
     assert read.keys() == texts.keys() == packed
     for doc_id, text in texts.items():
         assert read[doc_id].ids_crc32 == zlib.crc32(np.asarray(reference(text, 2), "<u4").tobytes())
+
+
+def test_documents_without_an_id_are_stored_first(spark, scratch_dir):
+    docs = spark.createDataFrame([(2, "b c"), (None, "a"), (1, None), (None, "d e f")], "doc_id long, text string")
+    token_files.write_token_files(docs, scratch_dir + "/files", PATH)
+    rows = token_files.read_token_files(spark, scratch_dir + "/files").orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, None, 1, 2] and [r.n_tokens for r in rows][2] == 1

@@ -79,3 +79,12 @@ def test_training_on_empty_texts_and_in_small_batches(monkeypatch):
     parts = module.train(texts, toxic)
     assert whole.weights and whole.weights.keys() == parts.weights.keys()
     np.testing.assert_allclose(whole.curve, parts.curve, rtol=1e-6)
+
+
+def test_long_texts_are_learned_from_when_only_they_are_toxic(spark):
+    # made-up texts for the test
+    rows = [(i, f"plain words number {i} here " * 4 + ("vileness " * 40 if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_on_sample(docs, docs, long_text=200)
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, model).collect()}
+    assert all((scores[i] >= 0.3) == bool(toxic) for i, _, toxic in rows)
