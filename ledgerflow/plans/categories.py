@@ -102,6 +102,28 @@ def approx_athletes_by_discipline(athletes: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("athlete_id", rsd).cast("double").alias("athletes")))
 
 
+def athlete_register(athletes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per athlete and season, the discipline in normal form; ``reason`` is set for athletes that have no season.
+
+    Rows with one ``athlete_id`` are copies.  A discipline that the lookup lists for several seasons gives a row for each.
+    """
+    clean = athletes.dropDuplicates(["athlete_id"]).withColumn("discipline", normal_form("discipline"))
+    seasons = broadcast_if_small(lookup.select("discipline", "season").distinct(), size_of=lookup)
+    reason = (F.when(F.coalesce("discipline", F.lit("")) == "", "no discipline")
+              .when(F.col("season").isNull(), "unknown discipline"))
+    return clean.join(seasons, "discipline", "left").select(
+        "athlete_id", "full_name", "discipline", "season", "country", "sex", "birth_date", reason.alias("reason"))
+
+
+def run_athlete_register_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the stored register and its side table of athletes whose discipline is unknown; return the register."""
+    t = SourceTables(spark, source_dir)
+    wh = warehouse or source_warehouse(spark, source_dir)
+    rows = athlete_register(t.athletes, t.disciplines)
+    _save(rows.where(F.col("reason").isNotNull()), f"{wh}/athlete_register_quarantine")
+    return _save(rows.where(F.col("reason").isNull()).drop("reason"), f"{wh}/athlete_register")
+
+
 def _save(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
@@ -203,6 +225,12 @@ WHERE discipline IS NOT NULL AND {_NORMAL} <> ''
 GROUP BY 1
 """
 
+ATHLETE_REGISTER_REFRESH_SQL = f"""
+SELECT DISTINCT athlete_id, full_name, l.discipline, season, country, sex, birth_date
+FROM (SELECT * EXCLUDE discipline, {_NORMAL} AS normal FROM athletes) JOIN disciplines l ON l.discipline = normal
+WHERE normal <> ''
+"""
+
 SEASON_COUNTS_SQL = f"""
 WITH j AS (SELECT l.season, l.discipline, a.athlete_id
            FROM disciplines l LEFT JOIN athletes a ON {_NORMAL.replace('discipline', 'a.discipline')} = l.discipline)
