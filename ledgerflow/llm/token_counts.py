@@ -62,11 +62,9 @@ def counted(texts: pa.Array, encoder: WordEncoder) -> pa.StructArray:
     return pa.StructArray.from_arrays([_lists(leaves), _lists(trees)], ["leaves", "tree"])
 
 
-def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[dict],
-                encoder: WordEncoder) -> tuple[bytes, np.ndarray, np.ndarray, int]:
-    """Replace byte ranges that don't overlap; the new text, its leaves and tree, and the leaves encoded again."""
-    tree, width = tree.copy(), len(tree) // 2
-    pieces, groups, done = [], [], 0
+def _edited(text: bytes, leaves: np.ndarray, edits: list[dict]) -> tuple[bytes, np.ndarray, list[tuple[int, int, str]]]:
+    """The new text, its leaves, and what to encode again: first and last leaf with their joined text."""
+    pieces, groups, regions, done = [], [], [], 0
     for edit in sorted(edits, key=lambda e: e["begin"]):
         first = int(np.searchsorted(leaves, edit["begin"], "right")) - 1
         last = int(np.searchsorted(leaves, edit["end"], "right")) - 1
@@ -75,7 +73,7 @@ def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[d
             groups[-1][2].append(edit)
         else:
             groups.append([first, last, [edit]])
-    bounds, touched, moved = np.append(leaves, len(text)), 0, leaves.copy()
+    bounds, moved = np.append(leaves, len(text)), leaves.copy()
     for first, last, own in groups:
         pieces.append(text[done:bounds[first]])
         at, part = bounds[first], []
@@ -85,16 +83,34 @@ def apply_edits(text: bytes, leaves: np.ndarray, tree: np.ndarray, edits: list[d
         done = bounds[last + 1]
         region = b"".join([*part, text[at:done]])
         pieces.append(region)
-        new = len(encoder.encode(pa.array([region.decode()]))[0])
-        for leaf in range(first, last + 1):
-            change, node = (new if leaf == last else 0) - tree[width + leaf], width + leaf
-            while node:
-                tree[node] += change
-                node //= 2
+        regions.append((first, last, region.decode()))
         moved[first:last + 1] = moved[first]
         moved[last + 1:] += len(region) - (done - bounds[first])
-        touched += last + 1 - first
-    return b"".join([*pieces, text[done:]]), moved, tree, touched
+    return b"".join([*pieces, text[done:]]), moved, regions
+
+
+def apply_edits(documents: list[tuple[bytes, np.ndarray, np.ndarray, list[dict]]],
+                encoder: WordEncoder) -> list[tuple[bytes, np.ndarray, np.ndarray, int]]:
+    """Replace byte ranges that don't overlap, for documents of text, leaves, tree and edits.
+
+    Returns each one's new text, leaves and tree, and how many leaves were
+    encoded again; those of all documents are encoded in one call.
+    """
+    edited = [_edited(text, leaves, edits) for text, leaves, _, edits in documents]
+    _, begins = encoder.encode(pa.array([region for *_, regions in edited for *_, region in regions], pa.string()))
+    counts, out = iter(np.diff(begins).tolist()), []
+    for (text, leaves, regions), (_, _, tree, _) in zip(edited, documents):
+        tree, width, touched = tree.copy(), len(tree) // 2, 0
+        for first, last, _ in regions:
+            new = next(counts)
+            for leaf in range(first, last + 1):
+                change, node = (new if leaf == last else 0) - tree[width + leaf], width + leaf
+                while node:
+                    tree[node] += change
+                    node //= 2
+            touched += last + 1 - first
+        out.append((text, leaves, tree, touched))
+    return out
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -125,11 +141,11 @@ def recount(counts: DataFrame, tokenizer: str) -> DataFrame:
             before = [trees[i].values[1].as_py() for i in range(len(batch))]
             after, touched, n = list(before), [0] * len(batch), [0] * len(batch)
             results = {}  # of edited rows; the others pass on what they had
-            for i in np.flatnonzero(np.asarray(edits.value_lengths().fill_null(0))):
-                own = edits[i].as_py()
-                text, moved, tree, touched[i] = apply_edits((texts[i].as_py() or "").encode(), leaves[i].values.to_numpy(),
-                                                            trees[i].values.to_numpy(), own, encoder)
-                after[i], n[i], results[i] = int(tree[1]), len(own), (text.decode(), moved, tree)
+            rows = np.flatnonzero(np.asarray(edits.value_lengths().fill_null(0))).tolist()
+            documents = [((texts[i].as_py() or "").encode(), leaves[i].values.to_numpy(), trees[i].values.to_numpy(), edits[i].as_py())
+                         for i in rows]
+            for i, (*_, own), (text, moved, tree, encoded) in zip(rows, documents, apply_edits(documents, encoder) if rows else []):
+                after[i], n[i], touched[i], results[i] = int(tree[1]), len(own), encoded, (text.decode(), moved, tree)
             if results:
                 rows = range(len(batch))
                 texts = pa.array([results[i][0] if i in results else texts[i].as_py() for i in rows], pa.string())

@@ -80,7 +80,7 @@ def test_counts_after_edits_equal_a_new_count(spark):
             cuts = sorted(rng.randrange(len(text) + 1) for _ in range(2 * rng.randrange(4)))
             edits = [{"begin": a, "end": b, "text": rng.choice(["", " ", "new", " and more words ", None])}
                      for a, b in zip(cuts[::2], cuts[1::2])]
-            new, leaves, tree, touched = token_counts.apply_edits(text.encode(), leaves, tree, edits, encoder)
+            new, leaves, tree, touched = token_counts.apply_edits([(text.encode(), leaves, tree, edits)], encoder)[0]
             text = new.decode()
             assert tree[1] == plain(text) and touched <= len(leaves)
             assert all(tree[i] == tree[2 * i] + tree[2 * i + 1] for i in range(1, len(tree) // 2))
