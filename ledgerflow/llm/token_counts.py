@@ -16,18 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.encoding import WordEncoder, word_encoder
 from ledgerflow.llm.packing import WORD_TOKENIZER
-from ledgerflow.llm.words import Words, by_slices
+from ledgerflow.llm.words import Words, by_slices, text_slices
 from ledgerflow.sources.tables import read_table
 
 LEAF = 32  # words
 CLOSING_NOTE = "\n\nE-mail addresses in this text are masked."
 _EDITS = "array<struct<begin: long, end: long, text: string>>"
+_RESULTS = {"doc_id": "long", "n_edits": "long", "tokens_before": "long", "tokens_after": "long", "leaves_encoded": "long",
+            "text": "string", "leaves": "array<long>", "tree": "array<long>"}
 
 
 def _tree(leaves: np.ndarray) -> np.ndarray:
@@ -113,10 +115,38 @@ def apply_edits(documents: list[tuple[bytes, np.ndarray, np.ndarray, list[dict]]
     return out
 
 
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` (as ``row``) with ``leaves`` and ``tree``; a null text counts as empty and has no tokens."""
+def count_tokens(docs: DataFrame, tokenizer: str, *others: Column) -> DataFrame:
+    """``docs`` (as ``row``) with ``leaves`` and ``tree``; a null text counts as empty and has no tokens.
+
+    ``others`` are more columns to compute from ``docs`` in the same pass.
+    """
     count = by_slices(lambda texts: counted(texts, word_encoder(tokenizer)), "leaves array<long>, tree array<long>", F.col("text"))
-    return docs.select(F.struct("*").alias("row"), count.alias("count")).select("row", "count.*")
+    return docs.select(F.struct("*").alias("row"), *others, count.alias("count")).select("*", "count.*").drop("count")
+
+
+def recounted(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
+    """Apply the ``edits`` of batches as :func:`recount` does, a few megabytes of text at a time.
+
+    The columns are ``doc_id``, ``text``, ``leaves``, ``tree``, ``edits`` and others, which are passed on.
+    """
+    for batch in text_slices(batches, "text"):
+        trees, leaves, texts, edits = (batch.column(c) for c in ("tree", "leaves", "text", "edits"))
+        before = [trees[i].values[1].as_py() for i in range(len(batch))]
+        after, touched, n = list(before), [0] * len(batch), [0] * len(batch)
+        results = {}  # of edited rows; the others pass on what they had
+        rows = np.flatnonzero(np.asarray(edits.value_lengths().fill_null(0))).tolist()
+        documents = [((texts[i].as_py() or "").encode(), leaves[i].values.to_numpy(), trees[i].values.to_numpy(), edits[i].as_py())
+                     for i in rows]
+        for i, (*_, own), (text, moved, tree, encoded) in zip(rows, documents, apply_edits(documents, encoder) if rows else []):
+            after[i], n[i], touched[i], results[i] = int(tree[1]), len(own), encoded, (text.decode(), moved, tree)
+        if results:
+            rows = range(len(batch))
+            texts = pa.array([results[i][0] if i in results else texts[i].as_py() for i in rows], pa.string())
+            leaves, trees = (_lists([results[i][k] if i in results else old[i].values.to_numpy() for i in rows])
+                             for k, old in ((1, leaves), (2, trees)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, before, after, touched)), texts, leaves, trees,
+             *batch.columns[5:]], [*_RESULTS, *batch.schema.names[5:]])
 
 
 def recount(counts: DataFrame, tokenizer: str) -> DataFrame:
@@ -129,34 +159,15 @@ def recount(counts: DataFrame, tokenizer: str) -> DataFrame:
     empty; empty tables give no rows.  Other columns are kept, unless they have
     the name of a result.
     """
-    results_type = T.StructType.fromDDL("doc_id long, n_edits long, tokens_before long, tokens_after long, leaves_encoded long, "
-                                        "text string, leaves array<long>, tree array<long>")
-    taken = {*results_type.names, "edits"}
+    taken = {*_RESULTS, "edits"}
     others = [f for f in counts.schema if f.name.lower() not in taken]
+    results = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
-        for batch in batches:
-            trees, leaves, texts, edits = (batch.column(c) for c in ("tree", "leaves", "text", "edits"))
-            before = [trees[i].values[1].as_py() for i in range(len(batch))]
-            after, touched, n = list(before), [0] * len(batch), [0] * len(batch)
-            results = {}  # of edited rows; the others pass on what they had
-            rows = np.flatnonzero(np.asarray(edits.value_lengths().fill_null(0))).tolist()
-            documents = [((texts[i].as_py() or "").encode(), leaves[i].values.to_numpy(), trees[i].values.to_numpy(), edits[i].as_py())
-                         for i in rows]
-            for i, (*_, own), (text, moved, tree, encoded) in zip(rows, documents, apply_edits(documents, encoder) if rows else []):
-                after[i], n[i], touched[i], results[i] = int(tree[1]), len(own), encoded, (text.decode(), moved, tree)
-            if results:
-                rows = range(len(batch))
-                texts = pa.array([results[i][0] if i in results else texts[i].as_py() for i in rows], pa.string())
-                leaves, trees = (_lists([results[i][k] if i in results else old[i].values.to_numpy() for i in rows])
-                                 for k, old in ((1, leaves), (2, trees)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, before, after, touched)), texts, leaves, trees,
-                 *batch.columns[5:]], [*results_type.names, *(f.name for f in others)])
+        return recounted(batches, word_encoder(tokenizer))
 
     return (counts.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "leaves", "tree", F.col("edits").cast(_EDITS),
-                          *(counts[f"`{f.name}`"] for f in others)).mapInArrow(run, T.StructType([*results_type, *others])))
+                          *(counts[f"`{f.name}`"] for f in others)).mapInArrow(run, T.StructType([*results, *others])))
 
 
 def address_edits(texts: pa.Array) -> pa.ListArray:
@@ -179,8 +190,8 @@ def run_recount(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    counts = count_tokens(docs, tokenizer).select("row.*", "leaves", "tree")
-    masked = recount(counts.withColumn("edits", by_slices(address_edits, _EDITS, F.col("text"))), tokenizer)
+    counts = count_tokens(docs, tokenizer, by_slices(address_edits, _EDITS, F.col("text")).alias("edits"))
+    masked = recount(counts.select("row.*", "leaves", "tree", "edits"), tokenizer)
     end = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     note = F.array(F.struct(end.alias("begin"), end.alias("end"), F.lit(CLOSING_NOTE).alias("text")))
     masked = masked.withColumnsRenamed({"n_edits": "addresses", "tokens_before": "tokens", "tokens_after": "tokens_masked",

@@ -145,11 +145,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def by_slices(build: Callable[[pa.Array], pa.Array], result: str, text: Column) -> Column:
-    """A column computed from a text column, a few hundred texts at a time."""
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [build(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
-            yield pa.concat_arrays(parts) if parts else build(texts)
+    """A column computed from a text column, a few hundred texts at a time.
 
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    Several such columns of one selection share a worker.
+    """
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [build(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
+        return pa.concat_arrays(parts) if parts else build(texts)
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, result)(text.cast("string"))

@@ -69,6 +69,16 @@ def test_words_encode_like_whole_texts():
         assert encoder.encode(pa.array([text, "more"]))[0].tolist()[:len(want)] == want
 
 
+def test_edits_are_applied_a_few_megabytes_at_a_time():
+    encoder, texts = WordEncoder(PATH), ["some words " * 500] * 1000
+    count = token_counts.counted(pa.array(texts), encoder)
+    edits = pa.array([[{"begin": 0, "end": 4, "text": "more"}]] * len(texts))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), *count.flatten(), edits], ["doc_id", "text", "leaves", "tree", "edits"])
+    parts = list(token_counts.recounted(iter([batch]), encoder))
+    assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(len(texts)))
+    assert max(len(part) for part in parts) * len(texts[0]) <= 2 << 20
+
+
 def test_counts_after_edits_equal_a_new_count(spark):
     encoder, rng = WordEncoder(PATH), random.Random(3)
     plain = lambda text: len(encoder.encode(pa.array([text]))[0])
