@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.encoding import Memo
-from ledgerflow.llm.words import by_slices
+from ledgerflow.llm.words import by_slices, text_slices
 from ledgerflow.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -139,8 +140,8 @@ class UnigramModel:
         parts = [self.split(u) for u in units]
         return np.array([i for p in parts for i in p], np.uint32), np.array([len(p) for p in parts], np.int64)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; null and empty texts have none."""
+    def units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The stretches of text that are split each for itself, and where each text's begin (one more than texts)."""
         texts = pc.fill_null(texts.cast(pa.binary()), b"")
         filled = pc.greater(pc.binary_length(texts), 0)
         marked = pc.if_else(filled, pc.binary_join_element_wise(b" ", texts, b""), texts)
@@ -155,9 +156,18 @@ class UnigramModel:
         begins[offsets - first] = True
         cuts = np.flatnonzero(begins)
         units = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
+        return units, np.searchsorted(cuts, offsets - first)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null and empty texts have none."""
+        units, begins = self.units(texts)
         ids, totals = self._memo.gather(self._memo.slots(units))
-        return pa.ListArray.from_arrays(pa.array(totals[np.searchsorted(cuts, offsets - first)].astype(np.int32)),
-                                        pa.array(ids.astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(totals[begins].astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+    def split_units(self, units: pa.Array) -> pa.ListArray:
+        """The ids of each stretch of :meth:`units`, none of which is kept in memory."""
+        ids, lengths = self._split_all(units.to_pylist())
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(ids.astype(np.int32)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of ids stand for."""
@@ -178,16 +188,29 @@ def unigram_model(path: str, scores: bytes | None = None) -> UnigramModel:
     return UnigramModel.from_file(path, scores=scores)
 
 
-def learned_scores(docs: DataFrame, model: str, most_rows: int = 2000) -> bytes:
-    """Log probabilities of the pieces, counted in a first split of at most ``most_rows`` documents.
+def learned_scores(docs: DataFrame, model: str) -> bytes:
+    """Log probabilities of the pieces, counted in a first split of all documents.
 
-    Pieces that don't occur there count as half a one.  An empty table gives all pieces the same score.
+    Texts repeat their words, so each distinct stretch of text is split once and
+    its pieces count as often as it occurs.  Pieces that occur nowhere count as
+    half a one.  An empty table gives all pieces the same score.
     """
-    sample = docs.orderBy(F.xxhash64("doc_id")).limit(most_rows)
-    found = sample.select(F.explode(encode(F.col("text"), model)).alias("piece")).groupBy("piece").count().collect()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = unigram_model(model)
+        for batch in text_slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays(own.units(batch.column("text"))[0].value_counts().flatten(), ["unit", "n"])
+
+    def split(units: pa.Array) -> pa.Array:
+        return unigram_model(model).split_units(units)
+
+    split.__annotations__ = {"units": pa.Array, "return": pa.Array}
+    units = (docs.select(F.col("text").cast("string")).mapInArrow(count, "unit binary, n long")
+             .groupBy("unit").agg(F.sum("n").alias("n")))
+    found = (units.select(F.explode(F.arrow_udf(split, "array<int>")("unit")).alias("piece"), "n")
+             .groupBy("piece").agg(F.sum("n").alias("n")).collect())
     counts = np.full(len(unigram_model(model).scores), 0.5)
     for row in found:  # one row per piece at most
-        counts[row["piece"]] += row["count"]
+        counts[row["piece"]] += row["n"]
     return np.log(counts / counts.sum()).tobytes()
 
 

@@ -50,7 +50,7 @@ def test_decoding_restores_every_text(spark):
 
 def test_learned_scores_are_log_probabilities_that_shorten_texts(spark):
     docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
-    scores = unigram.learned_scores(docs, PIECES, 100)
+    scores = unigram.learned_scores(docs, PIECES)
     assert abs(np.exp(np.frombuffer(scores)).sum() - 1) < 1e-9
     texts = pa.array(r.text for r in docs.select("text").collect())
     known = {i: s for i, s in enumerate(np.frombuffer(scores))}
@@ -60,6 +60,15 @@ def test_learned_scores_are_log_probabilities_that_shorten_texts(spark):
     assert unigram.learned_scores(docs.limit(0), PIECES)
 
 
+def test_every_document_counts_for_the_scores(spark):
+    texts = ["one"] * 2000 + ["two  three", None, ""] * 300
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = unigram.unigram_model(PIECES)
+    counts = np.bincount(model.encode(pa.array(texts, pa.string())).flatten().to_numpy(), minlength=len(model.scores)).astype(float)
+    want = np.where(counts, counts + 0.5, 0.5)
+    assert np.allclose(np.frombuffer(unigram.learned_scores(rows, PIECES)), np.log(want / want.sum()), atol=1e-12)
+
+
 def test_words_encode_like_whole_texts():
     encoder = WordEncoder(PATH)
     texts = ["The End. the end", "A.B,c;D e!F?? g...h", "IT'S don't. 'Tis", "É É. İI ß.", "x<|ENDOFTEXT|>Y", "a <|endoftext|> B.", "7.5, X9:y", ""]
