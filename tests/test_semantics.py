@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import normal_form, strip_fraction
+from ledgerflow.operators.joins import busy_accounts, join_period
 from ledgerflow.operators.merge import (
     MIRROR_COLUMNS, accepted_rows, classify_delta_rows, column_merge, replay, upsert_table)
 from ledgerflow.operators.numbering import copies, prefix_aggregate, prefix_sums
-from ledgerflow.operators.temporal import account_versions_as_of, filter_valid_on
+from ledgerflow.operators.temporal import account_periods, account_versions_as_of, filter_valid_on
 from ledgerflow.plans import audit, categories, form101, mirror, postings, turnover
 from ledgerflow.sinks.periods import replace_periods
 from tests.helpers import data_dir
@@ -320,3 +321,26 @@ def test_core_plans_have_no_cartesian_nested_loop_or_python(spark, capsys):
         plan = capsys.readouterr().out
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (bad, plan[:400])
+
+
+def test_account_periods_hold_the_version_of_every_day(spark):
+    accounts = spark.createDataFrame([
+        (D(2018, 1, 1), D(2018, 1, 20), 1, "40702-a", "A", 34, "643"), (D(2018, 1, 5), D(2018, 1, 8), 1, "40702-b", "A", 34, "643"),
+        (D(2018, 1, 15), D(2018, 1, 25), 1, "40702-c", "P", 35, "840"), (D(2018, 1, 15), D(2018, 1, 17), 1, "40702-d", "P", 35, "840"),
+        (D(2018, 1, 3), D(2018, 1, 1), 2, "40703-a", "A", 34, "643"), (D(2018, 1, 10), END, 2, "40703-b", " a", 34, "643")], ACCOUNTS)
+    periods = account_periods(accounts)
+    assert periods.count() == 7  # however many days are looked up
+    for day in (D(2018, 1, 1) + dt.timedelta(n) for n in range(0, 28, 3)):
+        found = periods.where(F.lit(day).between(F.col("valid_from"), F.col("valid_to")))
+        columns = ["account_rk", "account_number", "char_type", "currency_rk", "currency_code", "conflict"]
+        assert sorted(found.select(columns).collect()) == sorted(account_versions_as_of(accounts, day).select(columns).collect())
+
+
+def test_rows_of_busy_accounts_are_dealt_over_parts_and_all_find_their_period(spark):
+    rows = spark.createDataFrame([(n, D(2018, 1, 1 + n % 4), 1 if n < 30 else n, 2, 1.0, 1.0) for n in range(40)], POSTINGS)
+    busy = busy_accounts(rows, together=10)
+    assert sorted(map(tuple, busy.collect())) == [(1, 3), (2, 4)]
+    periods = spark.createDataFrame([(1, D(2018, 1, 1), D(2018, 1, 2), "x"), (1, D(2018, 1, 3), D(2018, 1, 3), "y"), (35, D(2018, 1, 1), END, "z")],
+                                    "account_rk long, valid_from date, valid_to date, found string")
+    got = {r["id"]: r["found"] for r in join_period(rows, periods, "credit_account_rk", busy).collect()}
+    assert got == {n: "xxy"[n % 4] if n < 30 and n % 4 < 3 else "z" if n == 35 else None for n in range(40)}
