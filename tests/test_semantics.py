@@ -15,7 +15,7 @@ from ledgerflow.operators.merge import (
     MIRROR_COLUMNS, accepted_rows, classify_delta_rows, column_merge, replay, upsert_table)
 from ledgerflow.operators.numbering import copies, prefix_aggregate, prefix_sums
 from ledgerflow.operators.temporal import account_periods, account_versions_as_of, filter_valid_on
-from ledgerflow.plans import audit, categories, form101, mirror, postings, turnover
+from ledgerflow.plans import audit, categories, form101, mirror, postings, statements, turnover
 from ledgerflow.sinks.periods import replace_periods
 from tests.helpers import data_dir
 
@@ -344,3 +344,22 @@ def test_rows_of_busy_accounts_are_dealt_over_parts_and_all_find_their_period(sp
                                     "account_rk long, valid_from date, valid_to date, found string")
     got = {r["id"]: r["found"] for r in join_period(rows, periods, "credit_account_rk", busy).collect()}
     assert got == {n: "xxy"[n % 4] if n < 30 and n % 4 < 3 else "z" if n == 35 else None for n in range(40)}
+
+
+def test_statements_of_busy_accounts_are_numbered_and_summed_like_others(spark, monkeypatch):
+    rows = [(n, D(2018, 1, 1 + n % 5), 1 if n % 3 else 3, 2, 1.0 + n, 2.0 + n) for n in range(40)]
+    moves = spark.createDataFrame(rows + rows[:7], POSTINGS)  # some lines come twice
+    accounts = spark.createDataFrame([(D(2017, 1, 1), END, n, f"4070{n}", "AP"[n % 2], 34, "643") for n in (1, 2, 3)], ACCOUNTS)
+    balances = spark.createDataFrame([(D(2017, 12, 31), n, 34, 100.0) for n in (1, 2)],
+                                     "on_date date, account_rk long, currency_rk long, balance_out double")
+    monkeypatch.setattr(statements, "busy_accounts", lambda postings: busy_accounts(postings, together=20))
+    got = {(r["account_rk"], r["line_no"]): r for r in statements.account_statements(moves, balances, accounts).collect()}
+    assert len(got) == 80
+    for account, has_opening in ((1, True), (2, True), (3, False)):
+        own = sorted((r for r in rows if account in r[2:4]), key=lambda r: (r[1], r[0]))
+        total = 100
+        for number, (key, day, credit, debit, credited, debited) in enumerate(own, 1):
+            total += credited if account == credit else debited
+            line = got[account, number]
+            assert (line["id"], line["oper_date"], line["counterparty_number"]) == (key, day, f"4070{debit if account == credit else credit}")
+            assert line["balance"] == (total if has_opening else None)
