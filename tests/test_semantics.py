@@ -363,3 +363,12 @@ def test_statements_of_busy_accounts_are_numbered_and_summed_like_others(spark,
             line = got[account, number]
             assert (line["id"], line["oper_date"], line["counterparty_number"]) == (key, day, f"4070{debit if account == credit else credit}")
             assert line["balance"] == (total if has_opening else None)
+
+
+def test_daily_rates_take_the_highest_id_within_the_range(spark):
+    rates = spark.createDataFrame([
+        (1, D(2017, 1, 1), END, 35, 60.0, "840"), (2, D(2018, 1, 2), D(2018, 1, 2), 35, 61.0, "840"), (3, D(2018, 1, 1), D(2018, 1, 3), 35, None, "840"),
+        (4, D(2018, 1, 3), None, 36, 70.0, "978"), (5, D(2018, 1, 3), D(2018, 1, 1), 36, 71.0, "978")], RATES)
+    got = {(r["currency_rk"], r["on_date"].day): r["rate"] for r in turnover.daily_rates(rates, D(2018, 1, 1), D(2018, 1, 3)).collect()}
+    assert got == {(35, 1): 60, (35, 2): 61, (35, 3): 60}
+    assert turnover.daily_rates(rates, None, None).isEmpty()
