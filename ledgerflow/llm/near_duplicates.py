@@ -5,11 +5,12 @@ threshold.  Shingles are ordered by their hashes, and this global order is cut
 into fragments: a candidate pair's overlap is counted in each fragment by
 itself and summed per pair, so long documents never meet whole.
 
-Candidates share one of the first shingles of the order.  Two sets of
-similarity s have none of their first n in common with a chance of
-(1 - s)^n: once in 10^28 pairs for the 48 that are used and three quarters;
-shorter sets use as many as the threshold demands, which leaves no chance.
-``exact=True`` uses as many for every set.
+Candidates share several of the first 48 shingles of the order, 12 for a
+similarity of three quarters: chance decides otherwise once in 10^11 pairs at
+most.  Sets of fewer shingles are looked up whole, which leaves no chance.  As
+several must be shared, each set can leave out its most common ones, and a
+phrase that very many texts hold brings no candidates.  ``exact=True`` looks up
+as many shingles as the threshold demands for every set.
 
 Equal sets count once, and large groups of copies are never paired off (see
 ``posting_lists``).  Sketches of 1,024 bits a set rule out most pairs that are
@@ -18,6 +19,8 @@ not similar enough.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +34,6 @@ from ledgerflow.llm.words import by_slices
 from ledgerflow.sources.tables import read_table
 
 FIRST = 48          # shingles of a set that are looked up
-TELLING = 40        # shingles looked up from which a quarter must be shared: chance decides otherwise once in 10^11
 
 
 def _first_shingles(text: Column, size: int, percent: int, most: int | None) -> Column:
@@ -39,15 +41,35 @@ def _first_shingles(text: Column, size: int, percent: int, most: int | None) ->
     def build(texts: pa.Array) -> pa.StructArray:
         sets = list(shingle_sets(texts, size))
         n = np.array([len(s) for s in sets], np.int64)
-        needed = n - -(-percent * n // 100) + 1
-        if most:
-            needed = np.minimum(needed, most)
+        needed = np.minimum(n, most) if most else n - -(-percent * n // 100) + 1
         return pa.StructArray.from_arrays([*summary_columns(sets), lists_of([s[:k] for s, k in zip(sets, needed)])],
                                           [*SUMMARY, "keys"])
 
     return by_slices(build, f"{SUMMARY_TYPE}, keys array<long>", text)
 
 
+def _surely_shared(percent: int) -> int:
+    """How many of their first shingles two similar sets share, but for one pair in 10^11."""
+    similar, chance, shared = percent / 100, 0.0, 0
+    while shared < FIRST:
+        chance += comb(FIRST, shared) * similar ** shared * (1 - similar) ** (FIRST - shared)
+        if chance > 1e-11:
+            break
+        shared += 1
+    return max(1, shared)
+
+
+def _least_shared(percent: int) -> Column:
+    """The looked-up shingles that a set has in common with any similar one, by their number ``n_keys``.
+
+    A set looked up whole shares ``percent`` of itself; a larger partner may
+    have some of these beyond its own first shingles.
+    """
+    n = F.col("n_keys")
+    whole = F.least(F.ceil(n * percent / 100), FIRST - F.floor(n * (100 - percent) / percent))
+    return F.when(n < FIRST, F.greatest(whole, F.lit(1))).otherwise(_surely_shared(percent))
+
+
 def groups_of_sets(docs: DataFrame, summary: Column, least_shared: Column, size: int, percent: int,
                    may_link: Column | None = None, *extra: str) -> DataFrame:
     """Group documents whose shingle sets link, through the ``keys`` of their summaries.
@@ -87,8 +109,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, exa
     looks up a quarter of all shingles for it.  A ``doc_id`` must not stand for
     different texts.
     """
-    needed = F.when(F.col("n_keys") >= TELLING, F.floor(F.col("n_keys") / 4)).otherwise(1) if not exact else F.lit(1)
-    return groups_of_sets(docs, _first_shingles(F.col("text"), size, percent, None if exact else FIRST), needed, size, percent)
+    return groups_of_sets(docs, _first_shingles(F.col("text"), size, percent, None if exact else FIRST),
+                          F.lit(1) if exact else _least_shared(percent), size, percent)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

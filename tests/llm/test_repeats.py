@@ -127,6 +127,17 @@ def test_repeated_rows_leave_one_and_rows_without_id_stay(spark):
     assert sorted(kept, key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
 
 
+def test_a_common_phrase_alone_makes_no_candidates(spark, monkeypatch):
+    texts = {i: " ".join([f"p{i % 12}y{k}" for k in range(5)] + [f"w{i}x{k}" for k in range(20 + i % 40)]) for i in range(240)}
+    texts[500] = texts[7] + " more"
+    entries, linked = [], near_duplicates.linked_groups
+    monkeypatch.setattr(near_duplicates, "linked_groups", lambda posted, *rest: entries.append(posted) or linked(posted, *rest))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == linked_plainly(texts) and found[500][1] == 7
+    assert {r.doc_id for r in entries[0].select("doc_id").collect()} == {7, 500}
+
+
 def test_copies_that_quote_rarer_passages_stay_in_their_group(spark):
     copied = [f"w{k}" for k in range(147)]
     texts = {i: " ".join(copied[:-1] + [f"end{i}"] if i else copied) for i in range(80)}
