@@ -19,7 +19,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,20 +76,21 @@ def too_long(spec: TableSpec) -> F.Column:
 
 def classify(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Distinct rows with ``k`` (their number of raw lines) and ``reason``:
-    NULL for rows to load, else why the row is not loaded."""
+    NULL for rows to load, else why the row is not loaded.
+
+    The extract is read once and shuffled once, by key; incomplete rows, which
+    may lack a key, are dealt by their content."""
     missing = F.lit(False)
     for c in spec.required:
         missing = missing | F.col(c).isNull()
-    per_row = df.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("k"))
-    complete = per_row.where(~missing)
-    variants = complete.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_variants"))
-    flagged = complete.join(variants, list(spec.keys), "inner")
-    reason = (F.when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
+    dealt = df.select(*spec.columns, F.when(missing, F.xxhash64(*spec.columns)).alias("_incomplete"))
+    same_key = [*spec.keys, "_incomplete"]
+    per_row = dealt.repartition(*same_key).groupBy(*spec.columns, "_incomplete").agg(F.count(F.lit(1)).alias("k"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*same_key))
+    reason = (F.when(F.col("_incomplete").isNotNull(), F.lit(NULL_REQUIRED))
+              .when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
               .when(too_long(spec), F.lit(TOO_LONG)))
-    ok = flagged.select(*spec.columns, "k", reason.alias("reason"))
-    dropped = per_row.where(missing).select(*spec.columns, "k",
-                                            F.lit(NULL_REQUIRED).alias("reason"))
-    return ok.unionByName(dropped)
+    return per_row.withColumn("_variants", variants).select(*spec.columns, "k", reason.alias("reason"))
 
 
 def load_summary(classified: DataFrame, table_name: str) -> DataFrame:

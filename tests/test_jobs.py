@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.merge import MIRROR_COLUMNS, accepted_rows, replay
 from ledgerflow.plans import balances, categories, loading, mirror, report_export, turnover
 from ledgerflow.plans.form101 import REPORT_TABLE
-from ledgerflow.schemas import LEDGER
+from ledgerflow.schemas import BALANCES, LEDGER
 from ledgerflow.sources.csv import read_csv_positional
 from ledgerflow.sources.deltas import read_delta_dirs
 from ledgerflow.streaming import jobs as streams, late_postings
-from tests.helpers import assert_same_rows, data_dir, spark_rows
+from tests.helpers import assert_same_rows, data_dir, dates, spark_rows
 
 
 def _table(spark, name, folder="odd"):
@@ -334,3 +334,13 @@ def test_reported_days_stay_once_their_delay_has_passed(spark, scratch_dir):
     assert_same_rows(after, data_dir("sf0.001"), late_postings.TURNOVER_WITH_CORRECTIONS_SQL)
     total = after.groupBy("on_date", "account_rk").agg(*(F.sum(c).cast("decimal(23,8)") for c in after.columns[3:]))
     assert spark_rows(total) == spark_rows(turnover.account_turnover(feed, accounts, rates, "2018-01-01", "2018-12-31"))
+
+
+def test_an_extract_is_read_once_to_classify_its_rows(spark, scratch_dir):
+    rows = [(day, 1, 2, 3.0) for day in dates("2018-01-01", "2018-01-01")] + [(None, 1, 2, 3.0), (None, None, 2, 3.0), (None, None, 2, 3.0)]
+    rows += [(dates("2018-01-02")[0], 1, 2, amount) for amount in (4.0, 5.0)]
+    spark.createDataFrame(rows, BALANCES.schema).write.parquet(f"{scratch_dir}/balances")
+    classified = loading.classify(spark.read.parquet(f"{scratch_dir}/balances"), BALANCES)
+    found = sorted((r.balance_out, r.k, r.reason or "") for r in classified.collect())
+    assert found == [(3.0, 1, "null_required"), (3.0, 2, ""), (3.0, 2, "null_required"), (4.0, 1, "conflicting_key"), (5.0, 1, "conflicting_key")]
+    assert classified._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
