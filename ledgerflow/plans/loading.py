@@ -8,9 +8,9 @@ logs each load.  ``constraint_report`` counts the same violations without
 changing anything.
 
 Detail tables are partitioned by the date in their key; an upsert reads
-and rewrites only the partitions of the batch's dates, from a checkpointed
-copy of the merged rows, so a partition is never overwritten while it is
-read and reruns of the same extracts change nothing.
+and rewrites only the partitions of the batch's dates.  Where these hold rows,
+it writes from a checkpointed copy of the merged rows, so a partition is never
+overwritten while it is read and reruns of the same extracts change nothing.
 """
 
 from __future__ import annotations
@@ -112,8 +112,8 @@ class DetailTable:
     start), so an upsert only touches the partitions of the dates in the
     batch: it reads those partitions, merges the batch in, cuts the lineage
     with a reliable checkpoint (the partitions are about to be replaced)
-    and overwrites exactly those partitions.  Other dates are not read or
-    written.
+    and overwrites exactly those partitions.  Dates without stored rows take
+    the batch as it is.  Other dates are not read or written.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -133,9 +133,10 @@ class DetailTable:
         dates = [r[0] for r in batch.select(self.date_col).distinct().collect()]
         if not dates:
             return
-        touched = self.current().where(F.col(self.date_col).isin(dates))
-        checkpoint_dir(self.spark)
-        merged = upsert_table(touched, batch, list(self.spec.keys)).checkpoint(eager=True)
+        touched, merged = self.current().where(F.col(self.date_col).isin(dates)), batch
+        if not touched.isEmpty():
+            checkpoint_dir(self.spark)
+            merged = upsert_table(touched, batch, list(self.spec.keys)).checkpoint(eager=True)
         (merged.hint("rebalance", self.date_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.date_col)
          .parquet(self.path))

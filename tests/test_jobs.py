@@ -344,3 +344,15 @@ def test_an_extract_is_read_once_to_classify_its_rows(spark, scratch_dir):
     found = sorted((r.balance_out, r.k, r.reason or "") for r in classified.collect())
     assert found == [(3.0, 1, "null_required"), (3.0, 2, ""), (3.0, 2, "null_required"), (4.0, 1, "conflicting_key"), (5.0, 1, "conflicting_key")]
     assert classified._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_only_days_with_stored_rows_are_merged(spark, scratch_dir, monkeypatch):
+    merged, upsert = [], loading.upsert_table
+    monkeypatch.setattr(loading, "upsert_table", lambda *given: merged.append(1) or upsert(*given))
+    table = loading.DetailTable(spark, scratch_dir, BALANCES)
+    first, second = dates("2018-01-01", "2018-01-02")
+    table.upsert(spark.createDataFrame([(first, 1, 2, 3.0), (first, 2, 2, 3.0)], BALANCES.schema))
+    table.upsert(spark.createDataFrame([(second, 1, 2, 4.0)], BALANCES.schema))
+    assert not merged
+    table.upsert(spark.createDataFrame([(first, 1, 2, 5.0)], BALANCES.schema))
+    assert merged and spark_rows(table.current()) == [(first, 1, 2, 5.0), (first, 2, 2, 3.0), (second, 1, 2, 4.0)]
