@@ -8,11 +8,11 @@ are cleaned and upserted like any extract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.plans.loading import SUMMARY_SCHEMA, load_all, load_extract
+from ledgerflow.plans.loading import SUMMARY_SCHEMA, UNREAD, UNREAD_TYPE, load_all, load_extract
 from ledgerflow.schemas import TableSpec
 from ledgerflow.sources.csv import list_routed_files, read_csv_checked
 from ledgerflow.sources.values import empty_frame
@@ -37,14 +37,11 @@ def load_csv_extracts(spark: SparkSession, folder: str, warehouse: str) -> DataF
         if spec.name not in files:
             summary, log = load_extract(spark, empty_frame(spark, spec.schema), spec, warehouse)
             return (spec.name, 0, 0, *(0 for _ in summary[2:])), log
-        # filters don't pass an observed frame; below the casts, the optimizer would infer more of them without end
-        lines = (read_csv_checked(spark, files[spec.name], spec.schema, encoding=spec.encoding)
-                 .observe("checked lines", F.count(F.lit(1)).alias("lines")))
-        is_bad, seen = F.col("unreadable") != "", Observation()
-        (lines.observe(seen, F.count(F.lit(1)).alias("lines"), F.count_if(is_bad).alias("unreadable")).where(is_bad)
-         .select("file", "line", F.concat(F.lit("unreadable "), F.col("unreadable")).alias("reason"))
-         .write.mode("overwrite").parquet(f"{warehouse}/unreadable_lines/{spec.name}"))
-        summary, log = load_extract(spark, lines.where(~is_bad).select(*spec.columns), spec, warehouse)
-        return (spec.name, seen.get["lines"], seen.get["unreadable"], *(n or 0 for n in summary[2:])), log
+        lines = read_csv_checked(spark, files[spec.name], spec.schema, encoding=spec.encoding)
+        unread = F.when(F.col("unreadable") != "", F.struct(
+            F.monotonically_increasing_id(), "file", "line", F.concat(F.lit("unreadable "), "unreadable")).cast(UNREAD_TYPE))
+        summary, log = load_extract(spark, lines.select(*spec.columns, unread.alias(UNREAD)), spec, warehouse)
+        read, *others = (n or 0 for n in summary[1:])
+        return (spec.name, read, read - sum(others), *others), log
 
     return load_all(spark, warehouse, load, CSV_SUMMARY_SCHEMA)

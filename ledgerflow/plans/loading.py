@@ -52,6 +52,12 @@ SUMMARY_SCHEMA = T.StructType([
 NULL_REQUIRED = "null_required"
 CONFLICTING_KEY = "conflicting_key"
 TOO_LONG = "too_long"
+UNREADABLE = "unreadable"
+
+# Column of an extract that says where and why a line could not be read, and
+# NULL for other lines.  Its number tells such lines apart.
+UNREAD = "unread"
+UNREAD_TYPE = "struct<number:bigint,file:string,line:string,reason:string>"
 
 
 def read_extract(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
@@ -64,7 +70,11 @@ def prepared(df: DataFrame, spec: TableSpec) -> DataFrame:
     trailing ``.0`` when the extract read the code as a number."""
     if "pair_account" in spec.columns:
         df = df.withColumn("pair_account", strip_fraction("pair_account"))
-    return df.select(*spec.columns)
+    return df.select(*spec.columns, *_unread(df))
+
+
+def _unread(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == UNREAD]
 
 
 def too_long(spec: TableSpec) -> F.Column:
@@ -79,18 +89,23 @@ def classify(df: DataFrame, spec: TableSpec) -> DataFrame:
     NULL for rows to load, else why the row is not loaded.
 
     The extract is read once and shuffled once, by key; incomplete rows, which
-    may lack a key, are dealt by their content."""
+    may lack a key, are dealt by their content.  Lines with ``unread`` keep it
+    and stay one row each."""
     missing = F.lit(False)
     for c in spec.required:
         missing = missing | F.col(c).isNull()
-    dealt = df.select(*spec.columns, F.when(missing, F.xxhash64(*spec.columns)).alias("_incomplete"))
-    same_key = [*spec.keys, "_incomplete"]
-    per_row = dealt.repartition(*same_key).groupBy(*spec.columns, "_incomplete").agg(F.count(F.lit(1)).alias("k"))
+    apart = F.when(missing, F.struct(F.xxhash64(*spec.columns), *[F.lit(None)] * 3).cast(UNREAD_TYPE))
+    dealt = df.select(*spec.columns, F.coalesce(*_unread(df), apart).alias("_apart"))
+    same_key = [*spec.keys, "_apart"]
+    per_row = dealt.repartition(*same_key).groupBy(*spec.columns, "_apart").agg(F.count(F.lit(1)).alias("k"))
     variants = F.count(F.lit(1)).over(Window.partitionBy(*same_key))
-    reason = (F.when(F.col("_incomplete").isNotNull(), F.lit(NULL_REQUIRED))
+    is_unread = F.col("_apart.reason").isNotNull()
+    reason = (F.when(is_unread, F.lit(UNREADABLE))
+              .when(F.col("_apart").isNotNull(), F.lit(NULL_REQUIRED))
               .when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
               .when(too_long(spec), F.lit(TOO_LONG)))
-    return per_row.withColumn("_variants", variants).select(*spec.columns, "k", reason.alias("reason"))
+    return per_row.withColumn("_variants", variants).select(
+        *spec.columns, "k", reason.alias("reason"), *(F.when(is_unread, F.col("_apart")).alias(c) for c in _unread(df)))
 
 
 def load_summary(classified: DataFrame, table_name: str) -> DataFrame:
@@ -145,9 +160,10 @@ class DetailTable:
 def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse: str) -> tuple:
     """Load one extract; returns (summary row, load-log row).
 
-    The quarantine holds what the table's latest load rejected.
+    The quarantine holds what the table's latest load rejected, and
+    ``unreadable_lines`` the lines that came with ``unread``.
 
-    The classified rows feed three outputs (summary, quarantine, detail
+    The classified rows feed all outputs (summary, rejected rows, detail
     table), so they are computed once and kept on the executors for the
     duration of the load; a lost executor only recomputes its share.
     """
@@ -155,7 +171,10 @@ def load_extract(spark: SparkSession, df: DataFrame, spec: TableSpec, warehouse:
     classified = classify(prepared(df, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = load_summary(classified, spec.name).collect()[0]
-        (classified.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(spec.name))
+        if UNREAD in classified.columns:
+            (classified.where(F.col("reason") == UNREADABLE).select(f"{UNREAD}.file", f"{UNREAD}.line", f"{UNREAD}.reason")
+             .write.mode("overwrite").parquet(f"{warehouse}/unreadable_lines/{spec.name}"))
+        (classified.where(F.col("reason") != UNREADABLE).drop(UNREAD).withColumn("table_name", F.lit(spec.name))
          .write.mode("overwrite").parquet(f"{warehouse}/quarantine/{spec.name}"))
         table = DetailTable(spark, f"{warehouse}/detail", spec)
         table.upsert(classified.where(F.col("reason").isNull()))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import MIRROR_COLUMNS, accepted_rows, replay
-from ledgerflow.plans import balances, categories, loading, mirror, report_export, turnover
+from ledgerflow.plans import balances, categories, csv_loading, loading, mirror, report_export, turnover
 from ledgerflow.plans.form101 import REPORT_TABLE
 from ledgerflow.schemas import BALANCES, LEDGER
 from ledgerflow.sources.csv import read_csv_positional
@@ -346,6 +346,29 @@ def test_an_extract_is_read_once_to_classify_its_rows(spark, scratch_dir):
     assert classified._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
 
 
+def test_csv_lines_are_read_once_and_unreadable_ones_set_aside(spark, scratch_dir, monkeypatch):
+    # Made-up balances; some dates and amounts are not values of their type.
+    lines = ["on_date;account_rk;currency_rk;balance_out", "2018-01-01;1;2;3.0", "2018-01-01;1;2;3.0", "2018-01-02;1;2;4.0", "2018-01-02;1;2;5.0",
+             ";1;2;3.0", ";;;", "01.01.2018;1;2;3.0", "01.01.2018;1;2;3.0", "2018-01-02;1;2;x", "total;;;"]
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/ft_balance_f.csv", "w") as file:
+        file.write("\n".join(lines))
+    checked, read = spark.sparkContext.accumulator(0), csv_loading.read_csv_checked
+    seen = F.udf(lambda text: checked.add(1) or text).asNondeterministic()
+    monkeypatch.setattr(csv_loading, "read_csv_checked", lambda *a, **b: read(*a, **b).withColumn("unreadable", seen("unreadable")))
+    found = {r.table_name: tuple(r)[1:] for r in csv_loading.load_csv_extracts(spark, f"{scratch_dir}/in", f"{scratch_dir}/wh").collect()}
+    assert found.pop("ft_balance_f") == (10, 4, 2, 1, 2, 1) and set(found.values()) == {(0,) * 6}
+    assert checked.value == 10
+    aside = spark.read.parquet(f"{scratch_dir}/wh/unreadable_lines/ft_balance_f")
+    assert aside.columns == ["file", "line", "reason"] and aside.where("file like '%/ft_balance_f.csv'").count() == 4
+    dated = '{"on_date":"01.01.2018","account_rk":"1","currency_rk":"2","balance_out":"3.0"}'
+    assert sorted((r.line, r.reason) for r in aside.collect()) == sorted([
+        (dated, "unreadable on_date"), (dated, "unreadable on_date"), ('{"on_date":"total"}', "unreadable on_date"),
+        ('{"on_date":"2018-01-02","account_rk":"1","currency_rk":"2","balance_out":"x"}', "unreadable balance_out")])
+    kept = spark.read.parquet(f"{scratch_dir}/wh/quarantine/ft_balance_f")
+    assert kept.columns == [*BALANCES.columns, "k", "reason", "table_name"] and kept.groupBy("reason").count().count() == 2
+
+
 def test_only_days_with_stored_rows_are_merged(spark, scratch_dir, monkeypatch):
     merged, upsert = [], loading.upsert_table
     monkeypatch.setattr(loading, "upsert_table", lambda *given: merged.append(1) or upsert(*given))
