@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import normal_form, strip_fraction
+from ledgerflow.operators import joins
 from ledgerflow.operators.joins import busy_accounts, join_period
 from ledgerflow.operators.merge import (
     MIRROR_COLUMNS, accepted_rows, classify_delta_rows, column_merge, replay, upsert_table)
@@ -17,7 +18,7 @@ from ledgerflow.operators.numbering import copies, prefix_aggregate, prefix_sums
 from ledgerflow.operators.temporal import account_periods, account_versions_as_of, filter_valid_on
 from ledgerflow.plans import audit, categories, form101, mirror, postings, statements, turnover
 from ledgerflow.sinks.periods import replace_periods
-from tests.helpers import data_dir
+from tests.helpers import data_dir, dates, normalize, spark_rows
 
 D = dt.date
 DEC = decimal.Decimal
@@ -258,6 +259,25 @@ def test_numbers_stay_distinct_with_extra_columns_and_without_exchange_reuse(spa
     assert all(r["n"] == r["distinct"] == r["last"] + 1 for r in found)
 
 
+def test_lines_are_numbered_with_one_shuffle_unless_a_key_is_crowded(spark):
+    day = dates("2018-01-09")[0]
+    lines = [(i // 3, day, 10, 20, float(i % 2), None) for i in range(60)] + [(7, day, 10, 30, 1.0, 1.0)] * 4
+    lines += [(8, day, 30, 20, None, 1.0), (8, day, 30, 20, 2.0, 1.0), (9, day, None, 20, 1.0, 1.0), (9, None, None, None, 1.0, 1.0), (9, None, None, None, 1.0, 1.0)]
+    low = lambda v: (v is not None, v or 0)     # NULL comes first
+    want, copies_seen, key_seen = [], {}, {}
+    for line in sorted(lines, key=lambda r: (r[0], low(r[4]), low(r[5]))):
+        copies_seen[line] = copies_seen.get(line, 0) + 1
+        key_seen[line[1:4]] = key_seen.get(line[1:4], 0) + 1
+        want.append((*line, copies_seen[line], key_seen[line[1:4]]))
+    frame = spark.createDataFrame(lines, POSTINGS)
+    found = postings.posting_line_numbers(frame)
+    assert spark_rows(found) == normalize(want)
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "FileScan" not in plan
+    for together in (3, 30, 59):
+        assert spark_rows(postings.posting_line_numbers(frame, together)) == normalize(want)
+
+
 def test_copies_split_large_counts(spark):
     df = spark.createDataFrame([("a", 10), ("b", 1)], "k string, n long")
     got = sorted((r["k"], r["copy_no"]) for r in copies(df, "n", chunk_rows=3).collect())
